@@ -72,8 +72,8 @@ def clock_to_ms(text: Column) -> Column:
     """
     parts = F.split(F.trim(text), ":")
     n = F.size(parts)
-    last = F.try_cast(F.element_at(parts, -1), "decimal(20,6)")
-    minutes = F.when(n >= 2, F.try_cast(F.element_at(parts, -2), "bigint")).otherwise(F.lit(0))
-    hours = F.when(n >= 3, F.try_cast(F.element_at(parts, -3), "bigint")).otherwise(F.lit(0))
+    last = F.element_at(parts, -1).try_cast("decimal(20,6)")
+    minutes = F.when(n >= 2, F.element_at(parts, -2).try_cast("bigint")).otherwise(F.lit(0))
+    hours = F.when(n >= 3, F.element_at(parts, -3).try_cast("bigint")).otherwise(F.lit(0))
     total = (hours * 3600 + minutes * 60).cast("decimal(20,6)") + last
     return F.when(n <= 3, F.round(total * 1000, 0).cast("bigint"))

@@ -39,12 +39,12 @@ def is_missing(value: Column) -> Column:
 
 def parse_long(value: Column) -> Column:
     """Integer text to bigint; null when missing or unparsable."""
-    return F.try_cast(clean_text(value), "bigint")
+    return clean_text(value).try_cast("bigint")
 
 
 def parse_int(value: Column) -> Column:
-    return F.try_cast(clean_text(value), "int")
+    return clean_text(value).try_cast("int")
 
 
 def parse_double(value: Column) -> Column:
-    return F.try_cast(clean_text(value), "double")
+    return clean_text(value).try_cast("double")

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import align, decode, explore, features
+from paddock.operators import align, decode, dynamics, explore, features, monitoring, quality, sketches
+from paddock.operators import laps as laps_ops
 from paddock.operators.layouts import LAP_PACKET_ID, TELEMETRY_PACKET_ID, Layout
 from paddock.plans.tables import packet_log
 from paddock.session import join_path, shared_dir
@@ -179,3 +180,72 @@ def preview_rows(spark: SparkSession, lake_dir: str, n: int = 5) -> DataFrame:
 def wheel_averages(spark: SparkSession, lake_dir: str) -> DataFrame:
     return features.wheel_averages(_silver(spark, lake_dir))
 
+
+
+def _laps(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return decode.decode_laps(packet_log(spark, lake_dir))
+
+
+def completed_lap_times(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return laps_ops.completed_lap_times(_laps(spark, lake_dir))
+
+
+def best_lap_per_session(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return laps_ops.best_lap_per_session(completed_lap_times(spark, lake_dir))
+
+
+def sector_times(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return laps_ops.sector_times(_laps(spark, lake_dir))
+
+
+def lap_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return laps_ops.lap_summary(_silver(spark, lake_dir))
+
+
+def session_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return laps_ops.session_summary(_silver(spark, lake_dir))
+
+
+def frame_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return laps_ops.frame_gaps(decode.decode_telemetry(packet_log(spark, lake_dir)))
+
+
+def flashback_events(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return laps_ops.flashback_events(decode.decode_telemetry(packet_log(spark, lake_dir)))
+
+
+def tyre_temperature_by_lap(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return dynamics.tyre_temperature_by_lap(_silver(spark, lake_dir))
+
+
+def gear_time_share(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return dynamics.gear_time_share(_gold(spark, lake_dir))
+
+
+def distance_binned_speed(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return dynamics.distance_binned_speed(_silver(spark, lake_dir))
+
+
+def rolling_speed_one_second(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return dynamics.rolling_speed_one_second(_silver(spark, lake_dir))
+
+
+def braking_zones(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return dynamics.braking_zones(_silver(spark, lake_dir))
+
+
+def approx_distinct_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    headers = decode.decode_headers(packet_log(spark, lake_dir), keep_payload=False)
+    return sketches.approx_distinct_sessions(headers)
+
+
+def approx_speed_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return sketches.approx_speed_quantiles(_silver(spark, lake_dir))
+
+
+def listener_load_per_minute(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return monitoring.listener_load_per_minute(packet_log(spark, lake_dir))
+
+
+def silver_quality_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return quality.silver_quality_report(_silver(spark, lake_dir))
