@@ -33,6 +33,7 @@ from paddock.operators.layouts import (
 
 PACKET = "_packet"
 REASON = "_reason"
+PACKET_HASH = "packet_hash"
 
 NULL_PAYLOAD = "null_payload"
 NOT_BASE64 = "not_base64"
@@ -196,9 +197,12 @@ def decode_headers(
     keep_payload: bool = True,
     keep_bytes: bool = False,
     body_sizes: dict | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """The 12 header fields of every decodable packet, with its payload text.
 
+    ``keep`` names further input columns to carry after the header fields.
+
     With ``on_error="drop"`` rows that are null, not base64 or shorter than
     29 bytes are left out.  With ``"fail"`` the job fails on any malformed
     row of the log, including packets too short for their body.
@@ -210,8 +214,8 @@ def decode_headers(
         reason = malformed_reason(F.col(column), F.col(PACKET), {})
     guarded = _guard(parsed, reason, on_error)
     decoded = decode_fields(guarded, HEADER, "native")
-    out = ([column] if keep_payload else []) + HEADER.names + ([PACKET] if keep_bytes else [])
-    return decoded.select(*out)
+    out = ([column] if keep_payload else []) + HEADER.names + list(keep or [])
+    return decoded.select(*out, *([PACKET] if keep_bytes else []))
 
 
 def packets_of_type(headers: DataFrame, packet_id: int) -> DataFrame:
@@ -226,10 +230,13 @@ def decode_body(
     column: str = "string",
     on_error: str = "drop",
     method: str = "arrow",
+    with_hash: bool = False,
 ) -> DataFrame:
     """Header plus the body fields of every packet of one type.
 
     Packets of the type that are shorter than the layout are malformed.
+    ``with_hash`` adds ``packet_hash``, the SHA-256 of the packet bytes, which
+    identifies a packet whatever its capture time or host.
     """
     sizes = dict(BODY_SIZES)
     sizes[packet_id] = layout.size
@@ -238,7 +245,8 @@ def decode_body(
     )
     typed = packets_of_type(headers, packet_id).where(F.length(F.col(PACKET)) >= layout.size)
     body = decode_fields(typed, layout, method)
-    return body.select(*HEADER.names, *layout.names)
+    identity = [F.sha2(F.col(PACKET), 256).alias(PACKET_HASH)] if with_hash else []
+    return body.select(*HEADER.names, *layout.names, *identity)
 
 
 def decode_telemetry(
@@ -247,6 +255,7 @@ def decode_telemetry(
     column: str = "string",
     on_error: str = "drop",
     method: str = "arrow",
+    with_hash: bool = False,
 ) -> DataFrame:
     """Car telemetry packets (type 6): 12 header and 31 telemetry columns.
 
@@ -254,7 +263,7 @@ def decode_telemetry(
     ``"contiguous"`` (the packed record) or any ``Layout``.
     """
     chosen = TELEMETRY_LAYOUTS[layout] if isinstance(layout, str) else layout
-    return decode_body(log, TELEMETRY_PACKET_ID, chosen, column, on_error, method)
+    return decode_body(log, TELEMETRY_PACKET_ID, chosen, column, on_error, method, with_hash)
 
 
 def decode_laps(
@@ -263,6 +272,7 @@ def decode_laps(
     column: str = "string",
     on_error: str = "drop",
     method: str = "arrow",
+    with_hash: bool = False,
 ) -> DataFrame:
     """Lap state packets (type 2): 12 header and 29 lap columns.
 
@@ -270,7 +280,7 @@ def decode_laps(
     packet must still hold all 79 bytes of the lap record.
     """
     layout = LAP if fields is None else LAP.select(fields)
-    return decode_body(log, LAP_PACKET_ID, layout, column, on_error, method)
+    return decode_body(log, LAP_PACKET_ID, layout, column, on_error, method, with_hash)
 
 
 def malformed_packets(log: DataFrame, column: str = "string") -> DataFrame:

@@ -6,10 +6,14 @@ the folder and returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import align, decode, dynamics, explore, features, monitoring, quality, sketches
 from paddock.operators import laps as laps_ops
+from paddock.operators import model
 from paddock.operators.layouts import LAP_PACKET_ID, TELEMETRY_PACKET_ID, Layout
 from paddock.plans.tables import packet_log
 from paddock.session import join_path, shared_dir
@@ -249,3 +253,25 @@ def listener_load_per_minute(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def silver_quality_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     return quality.silver_quality_report(_silver(spark, lake_dir))
+
+
+def lap_time_regression(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Train on even-digit sessions, predict the lap time of odd-digit ones."""
+    return model.lap_time_regression(_gold(spark, lake_dir))
+
+
+def lap_time_scoring(spark: SparkSession, lake_dir: str, table: str = "lap_time_predictions") -> DataFrame:
+    """Store a trained lap-time model, load it back, score new gold rows and
+    store the predictions as a table."""
+    gold = _gold(spark, lake_dir)
+    train, new_rows = model.split_by_session(gold)
+    store = join_path(shared_dir(spark), "models", f"lap_time-{uuid.uuid4().hex[:12]}")
+    model.fit_lap_time_model(train).write().overwrite().save(store)
+    loaded = PipelineModel.load(store)
+    predictions = model.score_laps(loaded, new_rows)
+    write_table(predictions, table, path=join_path(shared_dir(spark), "lake", "gold", table), mode="overwrite")
+    return read_table(spark, table)
+
+
+def lap_style_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return model.lap_style_clusters(_silver(spark, lake_dir))
