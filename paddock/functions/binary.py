@@ -39,9 +39,9 @@ def strip_whitespace(text: Column) -> Column:
     return F.translate(text, ASCII_WHITESPACE, "")
 
 
-# Any character outside the base64 alphabet, the padding sign and ASCII
-# white space makes a text "not base64".
-NOT_BASE64_CHAR = "[^A-Za-z0-9+/= \\t\\n\\x0b\\x0c\\r]"
+# ASCII control characters that Java counts as white space (and so Spark's
+# base64 decoder skips) but that are not white space in a packet text.
+JAVA_ONLY_WHITESPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
 def base64_bytes(text: Column) -> Column:
@@ -51,17 +51,22 @@ def base64_bytes(text: Column) -> Column:
     ``/`` followed by at most two ``=``; the padding may be missing, but a
     length that leaves one spare character is not base64.
 
-    Spark's decoder already skips white space and accepts missing padding,
-    so it runs first; only texts it rejects (white space after the padding,
-    a partial padding) are cleaned and decoded again.
+    Spark's decoder rejects every other character except what Java counts as
+    white space, so texts with non-ASCII characters or the four control
+    characters Java also skips are rejected up front (a byte-length check
+    and four byte searches, far cheaper than a regular expression).  The
+    decoder runs first; only texts it rejects (white space after the
+    padding, a partial padding) are cleaned and decoded again.
     """
-    alphabet_only = ~text.rlike(NOT_BASE64_CHAR)
+    plain = F.length(text) == F.octet_length(text)
+    for ch in JAVA_ONLY_WHITESPACE:
+        plain = plain & ~text.contains(ch)
     fast = F.try_to_binary(text, F.lit("base64"))
     cleaned = strip_whitespace(text)
     core = F.rtrim(cleaned, F.lit("="))
     padding = F.length(cleaned) - F.length(core)
     slow = F.when(padding <= 2, F.try_to_binary(core, F.lit("base64")))
-    return F.when(alphabet_only, F.coalesce(fast, slow))
+    return F.when(plain, F.coalesce(fast, slow))
 
 
 def _byte_hex(hexed: Column, offset: int) -> Column:

@@ -16,7 +16,7 @@ from paddock.operators import laps as laps_ops
 from paddock.operators import model
 from paddock.operators.layouts import LAP_PACKET_ID, TELEMETRY_PACKET_ID, Layout
 from paddock.plans.tables import packet_log
-from paddock.session import join_path, shared_dir
+from paddock.session import join_path, materialize, shared_dir
 from paddock.sources.lake import read_table, write_table
 
 
@@ -24,8 +24,13 @@ def _silver(spark: SparkSession, lake_dir: str) -> DataFrame:
     return align.silver_frames(packet_log(spark, lake_dir))
 
 
+def _stored_silver(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Silver computed once and stored, for jobs that read it twice."""
+    return materialize(_silver(spark, lake_dir), "silver")
+
+
 def _gold(spark: SparkSession, lake_dir: str, extra=None) -> DataFrame:
-    return features.lap_features(_silver(spark, lake_dir), extra=extra)
+    return features.lap_features(_stored_silver(spark, lake_dir), extra=extra)
 
 
 def packet_headers(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -139,7 +144,7 @@ def gold_features(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def lap_time_label(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return features.lap_time_label_rows(_silver(spark, lake_dir))
+    return features.lap_time_label_rows(_stored_silver(spark, lake_dir))
 
 
 def gold_one_lap(spark: SparkSession, lake_dir: str, lap: int = 9) -> DataFrame:
@@ -151,7 +156,7 @@ def lap_progress(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def session_timeline(spark: SparkSession, lake_dir: str, session_uid: str | None = None) -> DataFrame:
-    return features.session_timeline(_silver(spark, lake_dir), session_uid)
+    return features.session_timeline(_stored_silver(spark, lake_dir), session_uid)
 
 
 def samples_per_second(spark: SparkSession, lake_dir: str, session_uid: str | None = None) -> DataFrame:
@@ -172,7 +177,7 @@ def lap_order(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def session_order(spark: SparkSession, lake_dir: str, session_uid: str | None = None) -> DataFrame:
-    timeline = features.session_timeline(_silver(spark, lake_dir), session_uid, extra=["frame_id"])
+    timeline = features.session_timeline(_stored_silver(spark, lake_dir), session_uid, extra=["frame_id"])
     return explore.in_session_order(timeline)
 
 
@@ -215,7 +220,15 @@ def frame_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def flashback_events(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return laps_ops.flashback_events(decode.decode_telemetry(packet_log(spark, lake_dir)))
+    """Flashbacks from the frame counters of complete telemetry packets.
+
+    Only three header columns are needed, so the body is not decoded; the
+    narrow frames are stored once because the ordered scan reads them twice.
+    """
+    log = packet_log(spark, lake_dir)
+    frames = decode.decode_body(log, TELEMETRY_PACKET_ID, _frame_only(90), method="native")
+    narrow = frames.select("session_uid", "overall_frame_id", "frame_id")
+    return laps_ops.flashback_events(materialize(narrow, "telemetry-frames"))
 
 
 def tyre_temperature_by_lap(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -231,11 +244,11 @@ def distance_binned_speed(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def rolling_speed_one_second(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return dynamics.rolling_speed_one_second(_silver(spark, lake_dir))
+    return dynamics.rolling_speed_one_second(_stored_silver(spark, lake_dir))
 
 
 def braking_zones(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return dynamics.braking_zones(_silver(spark, lake_dir))
+    return dynamics.braking_zones(_stored_silver(spark, lake_dir))
 
 
 def approx_distinct_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -252,7 +265,7 @@ def listener_load_per_minute(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def silver_quality_report(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return quality.silver_quality_report(_silver(spark, lake_dir))
+    return quality.silver_quality_report(_stored_silver(spark, lake_dir))
 
 
 def lap_time_regression(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -274,4 +287,4 @@ def lap_time_scoring(spark: SparkSession, lake_dir: str, table: str = "lap_time_
 
 
 def lap_style_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return model.lap_style_clusters(_silver(spark, lake_dir))
+    return model.lap_style_clusters(_stored_silver(spark, lake_dir))

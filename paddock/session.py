@@ -84,3 +84,17 @@ def local_fs_path(path: str) -> str:
 
 def exists_local(path: str) -> bool:
     return is_local_path(path) and os.path.exists(local_fs_path(path))
+
+
+def materialize(df, name: str):
+    """Write a result once to a new folder under the shared folder and read it back.
+
+    Used where a plan would otherwise compute the same expensive input twice
+    (for example a table and an aggregate of it joined back): the input is
+    computed and stored once, and both uses scan the stored copy.  This also
+    cuts the lineage, so a lost executor costs a re-read, not a recompute.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
