@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.clocks import clock_to_ms
-from paddock.functions.scalars import clean_text, parse_double, parse_int, parse_long
+from paddock.functions.scalars import MISSING_MARKER, clean_text, parse_double, parse_int, parse_long
 
 # Typed columns of each historical table: (column, kind), in file order.
 # Kinds: long/int/double numbers, or text (trimmed, missing marker as null).
@@ -152,7 +152,7 @@ def season_constructor_points(results: DataFrame, races: DataFrame) -> DataFrame
 
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
     """Fastest lap of each race; ties to the smaller lap, then driver."""
-    laps = lap_times_dedup(lap_times)
+    laps = lap_times_dedup(lap_times).where(F.col("milliseconds").isNotNull())
     best = laps.groupBy("raceId").agg(
         F.min(F.struct("milliseconds", "lap", "driverId", "time")).alias("b")
     )
@@ -169,7 +169,7 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
     """Stops, total and longest stop time and first stop lap per race and driver."""
     stops = pit_stops_dedup(pit_stops)
     return stops.groupBy("raceId", "driverId").agg(
-        F.count(F.lit(1)).alias("stops"),
+        F.count_distinct("stop").alias("stops"),
         F.sum("milliseconds").cast("bigint").alias("total_ms"),
         F.max("milliseconds").alias("longest_ms"),
         F.min("lap").alias("first_lap"),
@@ -329,3 +329,163 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
 def promote_results(bronze_results: DataFrame) -> DataFrame:
     """Silver results: typed, trimmed, ``\\N`` as null, exact repeats once."""
     return distinct_rows(typed(bronze_results, "results"))
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under their
+# own names.  Each typed view trims text, reads the missing marker as null
+# and parses numbers, as ``typed`` does.
+_SQL_TYPES = {"long": "BIGINT", "int": "INTEGER", "double": "DOUBLE"}
+
+
+def _typed_sql(table: str) -> str:
+    columns = []
+    for name, kind in SCHEMAS[table]:
+        text = f"NULLIF(TRIM(CAST({name} AS VARCHAR)), '{MISSING_MARKER}')"
+        value = text if kind == "text" else f"TRY_CAST({text} AS {_SQL_TYPES[kind]})"
+        columns.append(f"{value} AS {name}")
+    return f"SELECT {', '.join(columns)} FROM {table}"
+
+
+TYPED_SQL = {table: _typed_sql(table) for table in SCHEMAS}
+
+RACE_WINNERS_SQL = f"""
+WITH res AS ({TYPED_SQL['results']}), rac AS ({TYPED_SQL['races']}), drv AS ({TYPED_SQL['drivers']}),
+w AS (
+  SELECT raceId, arg_min(driverId, resultId) AS driverId, arg_min(points, resultId) AS points
+  FROM res WHERE positionOrder = 1 GROUP BY raceId
+)
+SELECT w.raceId, rac.year, w.driverId, drv.forename || ' ' || drv.surname AS driver_name, w.points
+FROM w LEFT JOIN rac ON rac.raceId = w.raceId LEFT JOIN drv ON drv.driverId = w.driverId
+"""
+
+SEASON_DRIVER_POINTS_SQL = f"""
+WITH res AS ({TYPED_SQL['results']}), rac AS ({TYPED_SQL['races']}),
+per AS (
+  SELECT rac.year, res.driverId, SUM(res.points) AS points,
+         COUNT(*) FILTER (WHERE res.positionOrder = 1) AS wins, COUNT(*) AS starts
+  FROM res JOIN rac ON rac.raceId = res.raceId GROUP BY rac.year, res.driverId
+)
+SELECT year, driverId, points, wins, starts,
+       CAST(DENSE_RANK() OVER (PARTITION BY year ORDER BY points DESC NULLS LAST) AS INTEGER) AS rank
+FROM per
+"""
+
+SEASON_CONSTRUCTOR_POINTS_SQL = f"""
+WITH res AS ({TYPED_SQL['results']}), rac AS ({TYPED_SQL['races']}),
+per AS (
+  SELECT rac.year, res.constructorId, SUM(res.points) AS points
+  FROM res JOIN rac ON rac.raceId = res.raceId GROUP BY rac.year, res.constructorId
+)
+SELECT year, constructorId, points,
+       CAST(DENSE_RANK() OVER (PARTITION BY year ORDER BY points DESC NULLS LAST) AS INTEGER) AS rank
+FROM per
+"""
+
+LAP_TIMES_DEDUP_SQL = f"""
+SELECT DISTINCT raceId, driverId, lap, position, time, milliseconds FROM ({TYPED_SQL['lap_times']})
+"""
+
+FASTEST_LAP_PER_RACE_SQL = f"""
+WITH lt AS ({LAP_TIMES_DEDUP_SQL}),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY raceId ORDER BY milliseconds, lap, driverId, time) AS rn
+  FROM lt WHERE milliseconds IS NOT NULL
+)
+SELECT raceId, driverId, lap, milliseconds, time FROM ranked WHERE rn = 1
+"""
+
+PIT_STOP_SUMMARY_SQL = f"""
+WITH ps AS (SELECT DISTINCT * FROM ({TYPED_SQL['pit_stops']}))
+SELECT raceId, driverId, COUNT(DISTINCT stop) AS stops, SUM(milliseconds) AS total_ms,
+       MAX(milliseconds) AS longest_ms, MIN(lap) AS first_lap
+FROM ps GROUP BY raceId, driverId
+"""
+
+PIT_STOP_DURATIONS_SQL = f"""
+WITH ps AS ({TYPED_SQL['pit_stops']}),
+parsed AS (
+  SELECT *, CASE
+    WHEN strpos(duration, ':') > 0 THEN
+      TRY_CAST(split_part(duration, ':', 1) AS BIGINT) * 60000
+      + CAST(ROUND(TRY_CAST(split_part(duration, ':', 2) AS DECIMAL(20, 6)) * 1000) AS BIGINT)
+    ELSE CAST(ROUND(TRY_CAST(duration AS DECIMAL(20, 6)) * 1000) AS BIGINT)
+  END AS duration_ms
+  FROM ps
+)
+SELECT raceId, driverId, stop, duration_ms, milliseconds, duration_ms = milliseconds AS agrees FROM parsed
+"""
+
+DRIVER_CAREER_STATS_SQL = f"""
+WITH res AS ({TYPED_SQL['results']}), drv AS ({TYPED_SQL['drivers']}),
+per AS (
+  SELECT driverId, COUNT(DISTINCT raceId) AS races,
+         COUNT(*) FILTER (WHERE positionOrder = 1) AS wins,
+         COUNT(*) FILTER (WHERE positionOrder BETWEEN 1 AND 3) AS podiums,
+         SUM(points) AS points, COUNT(position) AS finishes
+  FROM res GROUP BY driverId
+)
+SELECT drv.driverId, COALESCE(per.races, 0) AS races, COALESCE(per.wins, 0) AS wins,
+       COALESCE(per.podiums, 0) AS podiums, COALESCE(per.points, 0.0) AS points,
+       COALESCE(per.finishes, 0) AS finishes
+FROM drv LEFT JOIN per ON per.driverId = drv.driverId
+"""
+
+CIRCUIT_RACE_COUNTS_SQL = f"""
+WITH rac AS ({TYPED_SQL['races']}), cir AS ({TYPED_SQL['circuits']}),
+per AS (SELECT circuitId, COUNT(*) AS races, MIN(year) AS first_year, MAX(year) AS last_year FROM rac GROUP BY circuitId)
+SELECT cir.circuitId, cir.name, COALESCE(per.races, 0) AS races, per.first_year, per.last_year
+FROM cir LEFT JOIN per ON per.circuitId = cir.circuitId
+"""
+
+LAP_POSITION_CHANGES_SQL = f"""
+WITH lt AS ({LAP_TIMES_DEDUP_SQL}), res AS ({TYPED_SQL['results']}),
+last AS (
+  SELECT raceId, driverId, MAX(lap) AS last_lap FROM lt GROUP BY raceId, driverId
+),
+pos AS (
+  SELECT last.raceId, last.driverId, last.last_lap, MAX(lt.position) AS last_position
+  FROM last LEFT JOIN lt ON lt.raceId = last.raceId AND lt.driverId = last.driverId AND lt.lap = last.last_lap
+  GROUP BY last.raceId, last.driverId, last.last_lap
+),
+grid AS (SELECT raceId, driverId, arg_min(grid, resultId) AS grid FROM res GROUP BY raceId, driverId)
+SELECT pos.raceId, pos.driverId, CAST(grid.grid AS INTEGER) AS grid, pos.last_lap, pos.last_position,
+       CASE WHEN grid.grid IS NOT NULL AND grid.grid <> 0 THEN CAST(grid.grid AS INTEGER) - pos.last_position END AS gained
+FROM pos LEFT JOIN grid ON grid.raceId = pos.raceId AND grid.driverId = pos.driverId
+"""
+
+LAP_TIME_CONSISTENCY_SQL = f"""
+WITH lt AS ({LAP_TIMES_DEDUP_SQL}), ps AS ({TYPED_SQL['pit_stops']}),
+pit AS (SELECT raceId, driverId, lap FROM ps UNION SELECT raceId, driverId, lap + 1 FROM ps),
+clean AS (
+  SELECT * FROM lt WHERE NOT EXISTS (
+    SELECT 1 FROM pit WHERE pit.raceId = lt.raceId AND pit.driverId = lt.driverId AND pit.lap = lt.lap
+  )
+)
+SELECT raceId, driverId, COUNT(*) AS laps, AVG(milliseconds) AS mean_ms,
+       STDDEV_SAMP(milliseconds) AS stddev_ms, CAST(MIN(milliseconds) AS BIGINT) AS best_ms
+FROM clean GROUP BY raceId, driverId HAVING COUNT(*) >= 2
+"""
+
+RESULTS_ENRICHED_SQL = f"""
+WITH res AS ({TYPED_SQL['results']}), rac AS ({TYPED_SQL['races']}), cir AS ({TYPED_SQL['circuits']}),
+drv AS ({TYPED_SQL['drivers']}), con AS ({TYPED_SQL['constructors']}), sta AS ({TYPED_SQL['race_status']})
+SELECT res.resultId, res.raceId, rac.year, rac.name AS race_name, cir.name AS circuit_name,
+       drv.forename || ' ' || drv.surname AS driver_name, con.name AS constructor_name, sta.status,
+       CAST(res.positionOrder AS INTEGER) AS position_order, res.points
+FROM res JOIN rac ON rac.raceId = res.raceId
+LEFT JOIN cir ON cir.circuitId = rac.circuitId
+LEFT JOIN drv ON drv.driverId = res.driverId
+LEFT JOIN con ON con.constructorId = res.constructorId
+LEFT JOIN sta ON sta.statusId = res.statusId
+"""
+
+
+def _orphan_sql(table: str, column: str, master: str, key: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, c.{column} AS missing_id, COUNT(*) AS rows "
+        f"FROM ({TYPED_SQL[table]}) c WHERE c.{column} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM ({TYPED_SQL[master]}) m WHERE m.{key} = c.{column}) GROUP BY c.{column}"
+    )
+
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(_orphan_sql(*fk) for fk in FOREIGN_KEYS)
