@@ -54,6 +54,23 @@ def with_packet_bytes(df: DataFrame, column: str = "string") -> DataFrame:
     return df.select("*", once)
 
 
+def type_hint(text: Column) -> Column:
+    """The packet type read from the base64 text alone, or null if it cannot be.
+
+    Bytes 6 to 8 are exactly base64 characters 9 to 12, so when the first
+    twelve characters are plain alphabet (no white space shifts them) byte 6
+    is known without decoding the rest of the packet.
+    """
+    plain = F.substring(text, 1, 12).rlike("^[A-Za-z0-9+/]{12}$")
+    quantum = F.try_to_binary(F.substring(text, 9, 4), F.lit("base64"))
+    return F.when(plain, byte_at(quantum, 0))
+
+
+def maybe_of_type(text: Column, packet_id: int) -> Column:
+    """False only for rows that certainly hold another packet type."""
+    return F.coalesce(type_hint(text) == F.lit(packet_id), F.lit(True))
+
+
 def malformed_reason(text: Column, packet: Column, body_sizes: dict | None = None) -> Column:
     """Why a row cannot be decoded, or null when it can.
 
@@ -240,6 +257,10 @@ def decode_body(
     """
     sizes = dict(BODY_SIZES)
     sizes[packet_id] = layout.size
+    if on_error == "drop":
+        # Skip other packet types before the full base64 decode; a strict
+        # decode must still look at every row.
+        log = log.where(maybe_of_type(F.col(column), packet_id))
     headers = decode_headers(
         log, column, on_error=on_error, keep_payload=False, keep_bytes=True, body_sizes=sizes
     )

@@ -143,3 +143,32 @@ def flashback_events(telemetry: DataFrame) -> DataFrame:
         F.col("frame_id").alias("frame_after"),
         (F.col("prev_frame_id") - F.col("frame_id")).alias("frames_rewound"),
     )
+
+
+def pit_lane_events(laps: DataFrame) -> DataFrame:
+    """Pit-lane entries and exits per session, from lap-state packets.
+
+    Packets are made unique per session and overall frame, then ordered by
+    the overall counter; an entry is a packet whose pit status is above
+    zero after one at zero, an exit the reverse.  Each event carries the lap
+    and the pit-lane clock the packet reports.
+    """
+    samples = laps.groupBy("session_uid", "overall_frame_id").agg(
+        F.max(F.struct("pit_status", "current_lap_num", "pit_lane_time_in_ms")).alias("s")
+    ).select(
+        "session_uid",
+        "overall_frame_id",
+        F.col("s.pit_status").alias("pit_status"),
+        F.col("s.current_lap_num").alias("current_lap_num"),
+        F.col("s.pit_lane_time_in_ms").alias("pit_lane_time_in_ms"),
+    )
+    with_prev = previous_row(samples, ["session_uid"], "overall_frame_id", ["pit_status"])
+    entered = (F.col("prev_pit_status") == 0) & (F.col("pit_status") > 0)
+    left = (F.col("prev_pit_status") > 0) & (F.col("pit_status") == 0)
+    return with_prev.where(entered | left).select(
+        "session_uid",
+        "overall_frame_id",
+        "current_lap_num",
+        F.when(entered, F.lit("pit_entry")).otherwise(F.lit("pit_exit")).alias("event"),
+        "pit_lane_time_in_ms",
+    )

@@ -288,3 +288,12 @@ def lap_time_scoring(spark: SparkSession, lake_dir: str, table: str = "lap_time_
 
 def lap_style_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
     return model.lap_style_clusters(_stored_silver(spark, lake_dir))
+
+
+def pit_lane_events(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Pit-lane entries and exits per session from lap-state packets."""
+    laps = decode.decode_laps(
+        packet_log(spark, lake_dir), ["pit_status", "current_lap_num", "pit_lane_time_in_ms"], method="native"
+    )
+    narrow = laps.select("session_uid", "overall_frame_id", "pit_status", "current_lap_num", "pit_lane_time_in_ms")
+    return laps_ops.pit_lane_events(materialize(narrow, "pit-status"))

@@ -8,7 +8,6 @@ when running on a laptop or in tests.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,25 +44,20 @@ def local_session(
 
 
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder for scratch output.
+
+    ``spark.checkpoint.dir`` when the session names one; otherwise a folder
+    inside the warehouse, which a cluster also keeps on shared storage.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        value = f"{warehouse.rstrip('/')}/_scratch"
     return value
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` use the session's shared folder."""
-    path = shared_dir(spark)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run's output."""
     base = shared_dir(spark).rstrip("/")
@@ -74,18 +68,6 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists_local(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(local_fs_path(path))
-
-
 def materialize(df, name: str):
     """Write a result once to a new folder under the shared folder and read it back.
 

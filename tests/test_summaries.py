@@ -299,3 +299,37 @@ def test_wheel_averages(spark, lake, py_silver):
         (r["session_uid"], r["frame_id"], round(sum(r[f"brake_temp_{i}"] for i in range(1, 5)) / 4, 6)) for r in py_silver
     )
     assert got == expected
+
+
+def test_pit_lane_events(spark, lake, py_laps):
+    samples = {}
+    for r in py_laps:
+        key = (r["session_uid"], r["overall_frame_id"])
+        cand = (r["pit_status"], r["current_lap_num"], r["pit_lane_time_in_ms"])
+        samples[key] = max(samples.get(key, cand), cand)
+    expected = set()
+    by_session = defaultdict(list)
+    for (s, ofid), v in samples.items():
+        by_session[s].append((ofid, v))
+    for s, rows in by_session.items():
+        rows.sort()
+        for (_, p), (ofid, c) in zip(rows, rows[1:]):
+            if p[0] == 0 and c[0] > 0:
+                expected.add((s, ofid, c[1], "pit_entry", c[2]))
+            elif p[0] > 0 and c[0] == 0:
+                expected.add((s, ofid, c[1], "pit_exit", c[2]))
+    got = {tuple(r) for r in jobs.pit_lane_events(spark, lake).collect()}
+    assert got == expected
+
+
+def test_pit_lane_events_on_made_up_laps(spark):
+    # Made-up lap-state rows: a car enters the pit lane on lap 3 and leaves
+    # on lap 4; one packet is received twice.
+    statuses = [0, 0, 1, 2, 2, 1, 0, 0]
+    rows = [("s1", 100 + i, 3 if i < 4 else 4, st, 500 * i) for i, st in enumerate(statuses)]
+    df = spark.createDataFrame(
+        rows + rows[2:3],
+        "session_uid string, overall_frame_id bigint, current_lap_num int, pit_status int, pit_lane_time_in_ms int",
+    )
+    got = sorted(tuple(r) for r in laps.pit_lane_events(df).collect())
+    assert got == [("s1", 102, 3, "pit_entry", 1000), ("s1", 106, 4, "pit_exit", 3000)]
