@@ -92,12 +92,21 @@ def malformed_reason(text: Column, packet: Column, body_sizes: dict | None = Non
 
 
 def _guard(df: DataFrame, reason: Column, on_error: str) -> DataFrame:
-    """Drop rows with a reason, or fail the job on the first such row."""
+    """Drop rows with a reason, or fail the job on the first such row.
+
+    To fail, the packet bytes are passed through a second one-row generator
+    that raises on a malformed row.  Every later filter reads the checked
+    bytes, and Catalyst cannot push a filter through a generator, so no
+    filter (say, on the packet type) can discard a malformed row before it
+    is checked.
+    """
     if on_error == "drop":
         return df.where(reason.isNull())
     if on_error == "fail":
         failure = F.raise_error(F.concat(F.lit("malformed packet: "), reason))
-        return df.where(F.when(reason.isNotNull(), failure).otherwise(F.lit(True)))
+        checked = F.when(reason.isNotNull(), failure).otherwise(F.col(PACKET))
+        others = [c for c in df.columns if c != PACKET]
+        return df.select(*others, F.inline(F.array(F.struct(checked.alias(PACKET)))))
     raise ValueError("on_error must be 'fail' or 'drop'")
 
 
