@@ -135,6 +135,65 @@ def historical_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def check_quality(df: DataFrame, rules: list[tuple], table_name: str = "table") -> DataFrame:
+    """Count violations of declared rules in one pass per kind of rule.
+
+    Rules are tuples:
+
+    * ``("not_null", column)``: null values;
+    * ``("range", column, low, high)``: non-null values outside [low, high]
+      (either bound may be None; NaN is outside every range);
+    * ``("unique", [columns])``: rows beyond the first per key;
+    * ``("foreign_key", column, other_df, other_column)``: non-null values
+      with no match in the other table.
+
+    Returns one row per rule: table_name, column_name (key columns joined by
+    ``+``), rule, violations; zeros are kept.
+    """
+    counts: dict[tuple[str, str], Column] = {}
+    parts = []
+    for rule in rules:
+        kind = rule[0]
+        if kind == "not_null":
+            counts[(rule[1], "not_null")] = F.count_if(F.col(rule[1]).isNull())
+        elif kind == "range":
+            _, name, low, high = rule
+            value = F.col(name).cast("double")
+            ok = ~F.isnan(value)
+            if low is not None:
+                ok = ok & (value >= low)
+            if high is not None:
+                ok = ok & (value <= high)
+            counts[(name, "range")] = F.count_if(value.isNotNull() & ~ok)
+        elif kind == "unique":
+            keys = list(rule[1])
+            parts.append(
+                _extra_rows(df.select(*keys), keys).select(
+                    F.lit(table_name).alias("table_name"),
+                    F.lit("+".join(keys)).alias("column_name"),
+                    F.lit("unique").alias("rule"),
+                    "violations",
+                )
+            )
+        elif kind == "foreign_key":
+            _, name, other, other_name = rule
+            child = df.select(F.col(name).alias("k")).where(F.col("k").isNotNull())
+            orphans = child.join(other.select(F.col(other_name).alias("k")), "k", "left_anti")
+            parts.append(
+                orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+                    F.lit(table_name).alias("table_name"),
+                    F.lit(name).alias("column_name"),
+                    F.lit("foreign_key").alias("rule"),
+                    "violations",
+                )
+            )
+        else:
+            raise ValueError(f"unknown rule {kind!r}")
+    if counts:
+        parts.insert(0, _rule_rows(table_name, counts, df))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Value ranges silver samples must respect: (column, low, high); None means
 # unbounded on that side.
 SILVER_RANGES = [

@@ -106,3 +106,17 @@ def test_style_clusters_cover_every_lap(spark):
     laps = jobs.lap_summary(spark, lake).count()
     assert len(clusters) == laps
     assert {r["style"] for r in clusters} <= set(range(4))
+
+
+def test_check_quality_rules(spark):
+    # Made-up rows with one null, one out-of-range value, one NaN, one
+    # repeated key and one orphan reference.
+    df = spark.createDataFrame(
+        [(1, 5.0, "a"), (2, None, "b"), (2, 12.0, "z"), (3, float("nan"), "a")], "id int, v double, ref string"
+    )
+    other = spark.createDataFrame([("a",), ("b",)], "ref string")
+    from paddock.operators.quality import check_quality
+
+    rules = [("not_null", "v"), ("range", "v", 0, 10), ("unique", ["id"]), ("foreign_key", "ref", other, "ref")]
+    got = {(r["column_name"], r["rule"]): r["violations"] for r in check_quality(df, rules, "t").collect()}
+    assert got == {("v", "not_null"): 1, ("v", "range"): 2, ("id", "unique"): 1, ("ref", "foreign_key"): 1}
