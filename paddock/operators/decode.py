@@ -270,12 +270,15 @@ def decode_body(
         # Skip other packet types before the full base64 decode; a strict
         # decode must still look at every row.
         log = log.where(maybe_of_type(F.col(column), packet_id))
-    headers = decode_headers(
-        log, column, on_error=on_error, keep_payload=False, keep_bytes=True, body_sizes=sizes
-    )
-    typed = packets_of_type(headers, packet_id).where(F.length(F.col(PACKET)) >= layout.size)
-    body = decode_fields(typed, layout, method)
-    identity = [F.sha2(F.col(PACKET), 256).alias(PACKET_HASH)] if with_hash else []
+    parsed = with_packet_bytes(log, column)
+    reason = malformed_reason(F.col(column), F.col(PACKET), sizes if on_error == "fail" else {})
+    guarded = _guard(parsed, reason, on_error)
+    packet = F.col(PACKET)
+    typed = guarded.where((byte_at(packet, 6) == F.lit(packet_id)) & (F.length(packet) >= layout.size))
+    # One decoder reads header and body together; only the type byte is
+    # read natively, for routing.
+    body = decode_fields(typed, HEADER + layout, method)
+    identity = [F.sha2(packet, 256).alias(PACKET_HASH)] if with_hash else []
     return body.select(*HEADER.names, *layout.names, *identity)
 
 

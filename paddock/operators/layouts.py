@@ -53,7 +53,9 @@ class Layout:
         return Layout(self.name, kept, self.size)
 
     def __add__(self, other: "Layout") -> "Layout":
-        return Layout(f"{self.name}+{other.name}", self.fields + other.fields)
+        return Layout(
+            f"{self.name}+{other.name}", self.fields + other.fields, max(self.min_size, other.min_size)
+        )
 
 
 def _wheels(prefix: str, offsets, wire_type: str):
