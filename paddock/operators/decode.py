@@ -10,7 +10,7 @@ The flow is the one a packet log needs at scale:
    as NumPy arrays (the faster choice for wide bodies).
 
 Malformed rows (null, not base64, shorter than their layout) either fail
-the job (``on_error="fail"``, the historical behaviour), are dropped
+the job (``on_error="fail"``, the default for pipelines), are dropped
 (``"drop"``), or are set aside with a reason (``malformed_packets``).
 """
 
@@ -292,7 +292,7 @@ def decode_telemetry(
 ) -> DataFrame:
     """Car telemetry packets (type 6): 12 header and 31 telemetry columns.
 
-    ``layout`` is ``"gapped"`` (the historical offsets, which skip byte 62),
+    ``layout`` is ``"gapped"`` (the default offsets, which skip byte 62),
     ``"contiguous"`` (the packed record) or any ``Layout``.
     """
     chosen = TELEMETRY_LAYOUTS[layout] if isinstance(layout, str) else layout

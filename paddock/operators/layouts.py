@@ -81,10 +81,11 @@ HEADER = Layout(
     ),
 )
 
-# Car telemetry (packet type 6), the record of the car at byte 29.  This is
-# the historical offset table: it skips byte 62, so the fourth surface tyre
-# temperature and everything after it sit one byte later than in the packed
-# 60-byte record.  A packet needs 90 bytes.
+# Car telemetry (packet type 6), the record of the car at byte 29: the
+# default layout, whose offsets the stored silver and gold tables use.  It
+# skips byte 62, so the fourth surface tyre temperature and everything after
+# it sit one byte later than in the packed 60-byte record.  A packet needs
+# 90 bytes.
 TELEMETRY_GAPPED = Layout(
     "telemetry_gapped",
     (
