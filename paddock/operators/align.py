@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.clocks import session_time
-from paddock.operators.decode import PACKET, decode_headers, decode_laps, decode_telemetry
+from paddock.operators.decode import PACKET, decode_headers, decode_laps, decode_telemetry, type_hint
 from paddock.operators.layouts import (
     HEADER,
     LAP_PACKET_ID,
@@ -105,15 +105,19 @@ def duplicate_frame_keys(log: DataFrame, column: str = "string") -> DataFrame:
 
     ``copies`` counts the rows of a key, ``distinct_payloads`` the different
     packets among them (1 for pure re-deliveries, more after a flashback).
-    Packets are compared by a 64-bit hash of their bytes plus their length,
-    so only 12 bytes per row travel through the shuffle; copies of one
-    packet are first collapsed on the map side.
+    Packets are compared by a 64-bit hash, a CRC-32 and the length of their
+    bytes (about 96 bits, so two different packets of one key colliding is
+    negligible), so only 16 bytes per row travel through the shuffle; copies
+    of one packet are first collapsed on the map side.  Packet types are
+    read from the base64 text first, so other types are never decoded.
     """
-    headers = decode_headers(log, column, on_error="drop", keep_payload=False, keep_bytes=True)
+    hint = type_hint(F.col(column))
+    candidates = log.where(hint.isNull() | hint.isin(TELEMETRY_PACKET_ID, LAP_PACKET_ID))
+    headers = decode_headers(candidates, column, on_error="drop", keep_payload=False, keep_bytes=True)
     typed = headers.where(F.col("packet_id").isin(TELEMETRY_PACKET_ID, LAP_PACKET_ID))
     keys = ["session_uid", "frame_id", "packet_id"]
     per_payload = typed.groupBy(
-        *keys, F.xxhash64(PACKET).alias("h"), F.length(PACKET).alias("n")
+        *keys, F.xxhash64(PACKET).alias("h"), F.crc32(PACKET).alias("crc"), F.length(PACKET).alias("n")
     ).agg(F.count(F.lit(1)).alias("c"))
     return (
         per_payload.groupBy(*keys)
