@@ -16,6 +16,10 @@ after a failure rewrites the same rows instead of adding them twice.
 With ``dedup=True`` a packet is identified by the hash of its bytes and
 packets already stored are skipped, so re-delivered packets and re-merged
 batches count once.
+
+The packet stores are also partitioned by a hash bucket of the session id.
+A batch reads earlier packets only from the buckets of its own sessions, so
+its cost follows the sessions it touches rather than the whole history.
 """
 
 from __future__ import annotations
@@ -32,6 +36,12 @@ from paddock.session import join_path
 
 BATCH = "batch"
 BATCH_KEY = "batch_key"
+SESSION_BUCKET = "session_bucket"
+SESSION_BUCKETS = 64
+
+
+def _session_bucket():
+    return F.pmod(F.xxhash64(F.col("session_uid")), F.lit(SESSION_BUCKETS)).cast("int")
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -53,16 +63,20 @@ def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """A store's rows, or an empty frame with the expected columns."""
     if _path_exists(spark, path):
         return spark.read.parquet(path)
-    return like.limit(0).withColumn(BATCH, F.lit(0).cast("bigint")).withColumn(
-        BATCH_KEY, F.lit(None).cast("string")
+    return (
+        like.limit(0)
+        .withColumn(BATCH_KEY, F.lit(None).cast("string"))
+        .withColumn(SESSION_BUCKET, F.lit(0))
+        .withColumn(BATCH, F.lit(0).cast("bigint"))
     )
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
+def _write_batch(df: DataFrame, path: str, by_session: bool = True) -> None:
+    partitions = [SESSION_BUCKET, BATCH] if by_session else [BATCH]
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*partitions)
         .parquet(path)
     )
 
@@ -99,10 +113,19 @@ def add_batch(
 ) -> None:
     """Decode one batch of log rows and add its packets and silver rows."""
     paths = store_paths(root)
-    new_tel = decode_telemetry(log, column=column, on_error=on_error, with_hash=dedup)
-    new_laps = decode_laps(log, list(SILVER_LAP_FIELDS), column=column, on_error=on_error, with_hash=dedup)
-    old_tel = _stored(spark, paths["telemetry"], new_tel).where(F.col(BATCH) < batch)
-    old_laps = _stored(spark, paths["laps"], new_laps).where(F.col(BATCH) < batch)
+    bucket = _session_bucket()
+    new_tel = decode_telemetry(log, column=column, on_error=on_error, with_hash=dedup).withColumn(SESSION_BUCKET, bucket)
+    new_laps = decode_laps(
+        log, list(SILVER_LAP_FIELDS), column=column, on_error=on_error, with_hash=dedup
+    ).withColumn(SESSION_BUCKET, bucket)
+    # The buckets this batch touches: at most SESSION_BUCKETS small values.
+    touched = [
+        r[SESSION_BUCKET]
+        for r in new_tel.select(SESSION_BUCKET).unionByName(new_laps.select(SESSION_BUCKET)).distinct().collect()
+    ]
+    earlier = (F.col(BATCH) < batch) & F.col(SESSION_BUCKET).isin(touched)
+    old_tel = _stored(spark, paths["telemetry"], new_tel).where(earlier)
+    old_laps = _stored(spark, paths["laps"], new_laps).where(earlier)
     if dedup:
         new_tel = new_tel.dropDuplicates([PACKET_HASH]).join(
             old_tel.select(PACKET_HASH), PACKET_HASH, "left_anti"
@@ -110,22 +133,21 @@ def add_batch(
         new_laps = new_laps.dropDuplicates([PACKET_HASH]).join(
             old_laps.select(PACKET_HASH), PACKET_HASH, "left_anti"
         )
-    tel_cols = [c for c in new_tel.columns if c != PACKET_HASH]
+    tel_cols = [c for c in new_tel.columns if c not in (PACKET_HASH, SESSION_BUCKET)]
     lap_cols = FRAME_KEYS + list(SILVER_LAP_FIELDS)
     stamp = [F.lit(key).alias(BATCH_KEY), F.lit(batch).cast("bigint").alias(BATCH)]
-    new_tel_rows = new_tel.select("*", *stamp)
-    new_lap_rows = new_laps.select("*", *stamp)
-    # Materialise the packet stores before silver, so silver's inputs are
-    # read back from storage rather than recomputed from the raw batch.
-    _write_batch(new_tel_rows, paths["telemetry"])
-    _write_batch(new_lap_rows, paths["laps"])
-    stored_tel = spark.read.parquet(paths["telemetry"]).where(F.col(BATCH) == batch)
-    stored_laps = spark.read.parquet(paths["laps"]).where(F.col(BATCH) == batch)
+    # Store the new packets first, so silver's inputs are read back from
+    # storage rather than decoded from the raw batch again.
+    _write_batch(new_tel.select("*", *stamp), paths["telemetry"])
+    _write_batch(new_laps.select("*", *stamp), paths["laps"])
+    this_batch = (F.col(BATCH) == batch) & F.col(SESSION_BUCKET).isin(touched)
+    stored_tel = spark.read.parquet(paths["telemetry"]).where(this_batch)
+    stored_laps = spark.read.parquet(paths["laps"]).where(this_batch)
     all_laps = old_laps.select(*lap_cols).unionByName(stored_laps.select(*lap_cols))
     added = align_frames(stored_tel.select(*tel_cols), all_laps).unionByName(
         align_frames(old_tel.select(*tel_cols), stored_laps.select(*lap_cols))
     )
-    _write_batch(added.select("*", *stamp), paths["silver"])
+    _write_batch(added.select("*", *stamp), paths["silver"], by_session=False)
 
 
 def stored_silver(spark: SparkSession, root: str) -> DataFrame:
