@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from paddock.operators.decode import decode_headers, decode_laps
 from paddock.plans import incremental
-from paddock.session import join_path
 from paddock.sources.packets import LOG_SCHEMA
 
 # Rows whose receipt time is this far behind the newest row seen are still
@@ -166,7 +165,3 @@ def live_lap_board_stream(
         _write_partition(batch, out_path, int(batch_id))
 
     return _run(board.writeStream.outputMode("update").foreachBatch(save), checkpoint, available_now)
-
-
-def checkpoint_dir(root: str, name: str) -> str:
-    return join_path(root, "_checkpoints", name)
