@@ -128,3 +128,25 @@ def lap_style_clusters(silver: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     return model.transform(laps).select(
         "session_uid", "current_lap_num", "samples", *STYLE_FEATURES, F.col("style").cast("int").alias("style")
     )
+
+
+def lap_time_model_metrics(gold: DataFrame) -> DataFrame:
+    """Test-set error of the lap-time model against predicting the training mean.
+
+    One row: training and test rows, the model's RMSE, the RMSE of always
+    predicting the training label mean, and their ratio (below 1 means the
+    model helps).  The training mean is a single number taken to the driver.
+    """
+    train, test = split_by_session(gold)
+    fitted = fit_lap_time_model(train)
+    summary = train.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("m")).first()
+    rows = test.select(F.col(LABEL).cast("double").alias(LABEL), *[_finite_or_zero(c) for c in LAP_TIME_FEATURES])
+    predicted = fitted.transform(rows)
+    error = F.col("prediction") - F.col(LABEL)
+    baseline = F.lit(summary["m"]).cast("double") - F.col(LABEL)
+    return predicted.agg(
+        F.lit(summary["n"]).cast("bigint").alias("train_rows"),
+        F.count(F.lit(1)).alias("test_rows"),
+        F.sqrt(F.avg(error * error)).alias("model_rmse"),
+        F.sqrt(F.avg(baseline * baseline)).alias("mean_rmse"),
+    ).withColumn("ratio", F.col("model_rmse") / F.col("mean_rmse"))

@@ -297,3 +297,8 @@ def pit_lane_events(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
     narrow = laps.select("session_uid", "overall_frame_id", "pit_status", "current_lap_num", "pit_lane_time_in_ms")
     return laps_ops.pit_lane_events(materialize(narrow, "pit-status"))
+
+
+def lap_time_model_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Test RMSE of the lap-time model next to the training-mean baseline."""
+    return model.lap_time_model_metrics(_gold(spark, lake_dir))

@@ -120,3 +120,9 @@ def test_check_quality_rules(spark):
     rules = [("not_null", "v"), ("range", "v", 0, 10), ("unique", ["id"]), ("foreign_key", "ref", other, "ref")]
     got = {(r["column_name"], r["rule"]): r["violations"] for r in check_quality(df, rules, "t").collect()}
     assert got == {("v", "not_null"): 1, ("v", "range"): 2, ("id", "unique"): 1, ("ref", "foreign_key"): 1}
+
+
+def test_model_metrics_row(spark):
+    (row,) = jobs.lap_time_model_metrics(spark, data_dir("sf0.1")).collect()
+    assert row["train_rows"] > 0 and row["test_rows"] > 0
+    assert row["model_rmse"] < row["mean_rmse"] and row["ratio"] < 1
