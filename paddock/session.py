@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Files of a stored result go once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -80,3 +82,17 @@ def materialize(df, name: str):
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def stored(df):
+    """Compute a narrow result once, keep it in the shared folder, go on from there.
+
+    For results that several later steps read, and for loops whose plan would
+    grow with every turn.  All executors can read the files, so a lost one
+    costs a re-read.  Spark removes them when the returned DataFrame is no
+    longer in use and ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
