@@ -1,7 +1,7 @@
 """SimHash fingerprints of documents and search within a Hamming radius.
 
-A text is cut into short phrases.  Every phrase is hashed to 64 bits and votes
-on each bit of the fingerprint, as many times as it occurs.  Documents that share much text get fingerprints that differ in few bits.  All
+A text is cut into short phrases.  Every phrase is hashed to as many bits as
+the fingerprint has and votes on each of them, as many times as it occurs.  Documents that share much text get fingerprints that differ in few bits.  All
 of it is built-in SQL functions, and no row leaves its task.
 """
 
@@ -12,7 +12,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 64
+# Bits of one bigint; a fingerprint is an array of WORDS of them.  With 256 bits
+# the likeness of two documents is off by about 0.03, with 64 by twice as much.
+WORD_BITS = 64
+WORDS = 4
 # A phrase ends at white space after one of these characters: every three words
 # or so in most languages written with Latin letters.  The text itself decides,
 # so an edit changes the phrase it touches and no other.
@@ -28,6 +31,11 @@ def _phrase_hashes(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), PHRASE_END), lambda p: F.xxhash64(p))
 
 
+def _rehashed(hashes: Column, word: int) -> Column:
+    """Fresh hashes for one word of the fingerprint."""
+    return F.transform(hashes, lambda h: F.xxhash64(h, F.lit(word)))
+
+
 def _count_votes(hashes: Column) -> Column:
     """For each round of hashes, eight bigints with the votes for all 64 bits."""
 
@@ -44,87 +52,94 @@ def _count_votes(hashes: Column) -> Column:
 
 
 # Bit b is counted in byte b / 8 of number b % 8 of each round.
-_FINGERPRINT = """
+_MAJORITY = """
     aggregate(sequence(0, 63), 0L, (bits, b) -> bits | if(
-        2 * aggregate(_votes, 0L, (total, round) ->
-            total + (shiftrightunsigned(round[b % 8], 8 * cast(b div 8 as int)) & 255L)) > _terms,
+        2 * aggregate({votes}, 0L, (total, round) ->
+            total + (shiftrightunsigned(round[b % 8], 8 * cast(b div 8 as int)) & 255L)) > {terms},
         shiftleft(1L, b), 0L))
 """
 
 
+def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns behind a generator of one row.
+
+    It keeps the optimiser from copying the work on a whole text into each
+    place where the result is used.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def add_fingerprints(df: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
-    """Add the 64-bit fingerprint of a text column as a bigint.
+    """Add the fingerprint of a text column as an array of bigints.
 
     Equal texts have equal fingerprints; a missing text counts as empty, and
     an empty one has the fingerprint of one empty phrase.  Text is read whole,
     at any length.  A column named as ``output`` is replaced.
     """
-    # A generator of one row keeps the optimiser from copying the hashing of a
-    # whole text into each place where its result is used.
-    kept = [c for c in df.columns if c != output]
-    hashed = df.select("*", F.inline(F.array(F.struct(_phrase_hashes(df[text]).alias("_hashes")))))
-    counted = hashed.select(
-        *kept,
-        F.inline(
-            F.array(
-                F.struct(
-                    _count_votes(F.col("_hashes")).alias("_votes"),
-                    F.size("_hashes").cast("bigint").alias("_terms"),
-                )
-            )
-        ),
-    )
-    return counted.select(*kept, F.expr(_FINGERPRINT).alias(output))
+    kept = [df[c] for c in df.columns if c != output]
+    hashed = _computed_once(df, _phrases=_phrase_hashes(df[text]))
+    votes = {f"_votes{i}": _count_votes(_rehashed(F.col("_phrases"), i)) for i in range(WORDS)}
+    counted = _computed_once(hashed, **votes)
+    words = [F.expr(_MAJORITY.format(votes=name, terms="size(_phrases)")) for name in votes]
+    return counted.select(*kept, F.array(*words).alias(output))
 
 
 def as_hex(fingerprint: Column) -> Column:
-    """A fingerprint as 16 lowercase hexadecimal digits."""
-    return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
+    """A fingerprint as lowercase hexadecimal digits, 16 for each bigint."""
+    return F.lower(F.array_join(F.transform(fingerprint, lambda w: F.lpad(F.hex(w), 16, "0")), ""))
+
+
+def distance(a: Column, b: Column) -> Column:
+    """Number of bits in which two fingerprints differ."""
+    differing = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal bits, 0 to 1."""
-    return 1 - F.bit_count(a.bitwiseXOR(b)) / F.lit(float(BITS))
+    return 1 - distance(a, b) / F.lit(float(WORDS * WORD_BITS))
 
 
-def _masks(blocks: int, radius: int) -> list[int]:
+def _masks(blocks: int, radius: int) -> list[list[int]]:
     """Bit masks of every choice of ``blocks - radius`` blocks of the fingerprint."""
-    edges = [BITS * i // blocks for i in range(blocks + 1)]
-    parts = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(parts, blocks - radius)]
-    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+    bits = WORDS * WORD_BITS
+    edges = [bits * i // blocks for i in range(blocks + 1)]
+    parts = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    masks = [sum(chosen).to_bytes(bits // 8, "little") for chosen in combinations(parts, blocks - radius)]
+    return [
+        [int.from_bytes(m[i : i + 8], "little", signed=True) for i in range(0, len(m), 8)] for m in masks
+    ]
 
 
 def within_radius(
-    queries: DataFrame, corpus: DataFrame, radius: int = 3, blocks: int = 6, column: str = "fingerprint"
+    queries: DataFrame, corpus: DataFrame, radius: int = 3, blocks: int = 5, column: str = "fingerprint"
 ) -> DataFrame:
     """All pairs of distinct fingerprints of two tables at most ``radius`` bits apart.
 
-    The 64 bits are cut into blocks.  Two fingerprints within the radius agree
-    on at least ``blocks - radius`` whole blocks, so one table is kept for each
+    The bits are cut into blocks.  Two fingerprints within the radius agree on
+    at least ``blocks - radius`` whole blocks, so one table is kept for each
     such choice of blocks, keyed by the bits in them; a lookup in every table
     finds every partner, and counting the differing bits settles each.
 
     Returns ``query``, ``match`` and ``distance``, each pair once.  Rows with
     the same fingerprint count once, so groups of copies add no pairs; missing
-    fingerprints match nothing.  More blocks make longer keys and more tables:
-    take more of them as the corpus grows.
+    fingerprints match nothing.  More blocks make longer keys and more tables.
     """
-    if not 0 <= radius < blocks <= BITS:
+    if not 0 <= radius < blocks <= WORDS * WORD_BITS:
         raise ValueError("the radius must be smaller than the number of blocks")
-    masks = F.array(*[F.lit(m) for m in _masks(blocks, radius)])
+    masks = F.array(*[F.array(*[F.lit(word) for word in m]) for m in _masks(blocks, radius)])
 
     def tables(df: DataFrame, name: str) -> DataFrame:
         distinct = df.select(F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct()
+        bits = F.zip_with(name, "mask", lambda word, mask: word.bitwiseAND(mask))
         return distinct.select(name, F.posexplode(masks).alias("table", "mask")).select(
-            name, "table", F.col(name).bitwiseAND(F.col("mask")).alias("bits")
+            name, "table", F.xxhash64(bits).alias("bits")
         )
 
-    distance = F.bit_count(F.col("query").bitwiseXOR(F.col("match")))
     return (
         tables(queries, "query")
         .join(tables(corpus, "match"), ["table", "bits"])
-        .withColumn("distance", distance)
+        .withColumn("distance", distance(F.col("query"), F.col("match")))
         .where(F.col("distance") <= radius)
         .select("query", "match", "distance")
         .distinct()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import sharding
-from paddock.session import join_path
+from paddock.llm import near_copies, sharding
+from paddock.session import join_path, stored
 
 SHARDS = 24
 
@@ -28,3 +28,11 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     placed = sharding.assign_shards(placed, "doc_id", SHARDS + 1, "grown_shard")
     numbered = sharding.number_within_shards(placed, ["doc_id", "text_crc32"])
     return numbered.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def near_copy_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest doc_id among its near copies."""
+    groups = stored(near_copies.near_copy_groups(_table(spark, sf_dir, "documents"), "text", ["doc_id"]))
+    first = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.join(first, "root").select("doc_id", digits.alias("fingerprint"), "component_id")
