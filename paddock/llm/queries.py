@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import near_copies, sharding
+from paddock.llm import decontaminate, mixing, near_copies, quality, sharding, toxicity
 from paddock.session import join_path, stored
 
 SHARDS = 24
@@ -36,3 +36,47 @@ def near_copy_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     first = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.join(first, "root").select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that a fifth of the labels is kept from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document and whether it is good enough to keep."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = quality.score_quality(docs, quality.fit_quality(docs))
+    return scored.select("doc_id", "score", (F.col("score") >= 0.5).alias("keep"))
+
+
+# Share of training tokens that each language is to have.
+LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+
+
+def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often to show each document for the languages to reach their target weights."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    domains = list(LANGUAGE_TARGETS)
+    models = mixing.fit_domains(docs, domains, "text", "lang", "doc_id")
+    rated = mixing.fit_rates(
+        mixing.add_memberships(docs, models, "text", ["doc_id"]), list(LANGUAGE_TARGETS.values())
+    )
+    shares = [F.col("domains")[k].alias(name) for k, name in enumerate(domains)]
+    return rated.select("doc_id", "tokens", *shares, "rate")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return decontaminate.find_leaks(
+        _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), ["doc_id"]
+    )
