@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.classifier import word_hashes
+from paddock.llm.rows import filter_by_text
 
 BLOCK_ITEMS = 8
 SHINGLE_WORDS = 5
@@ -126,23 +129,45 @@ def find_leaks(
     words match nothing; items without an id are left out.
     """
     schema = docs.select(
-        *keep, F.lit(0).cast("bigint").alias("item_id"), *[F.lit(0.0).alias(c) for c in ("score", "question_overlap", "answer_overlap")]
+        *keep,
+        F.lit(0).cast("bigint").alias("item_id"),
+        *[F.lit(0.0).alias(c) for c in ("score", "question_overlap", "answer_overlap")],
     ).schema
-    # An index that holds no items keeps the result's columns when there are none.
-    blocks, rows = [], []
-    listed = items.select(F.col(item_id).cast("bigint"), item_text).where(F.col(item_id).isNotNull())
-    for row in listed.toLocalIterator():
-        rows.append(row)
-        if len(rows) == index_items:
-            blocks.append(rows)
-            rows = []
-    blocks += [rows] if rows or not blocks else []
-    found = None
-    for block in blocks:
-        index = ItemIndex([r[0] for r in block], [r[1] or "" for r in block])
-        part = _leaks_of(docs, index, keep, text, least_score, least_overlap, schema)
-        found = part if found is None else found.union(part)
-    return found
+    parts = [
+        _leaks_of(docs, index, keep, text, least_score, least_overlap, schema)
+        for index in item_indexes(items, item_id, item_text, index_items)
+    ]
+    return reduce(DataFrame.union, parts)
+
+
+def remove_leaks(
+    docs: DataFrame,
+    items: DataFrame,
+    text: str = "text",
+    item_id: str = "item_id",
+    item_text: str = "text",
+    least_score: float = 0.6,
+    least_overlap: float = 0.8,
+    index_items: int = 1000,
+) -> DataFrame:
+    """The rows without any test item, found as by ``find_leaks``, with all their columns."""
+    for index in item_indexes(items, item_id, item_text, index_items):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        clean = lambda t, shared=shared: not shared.value.matches(t, least_score, least_overlap)
+        docs = filter_by_text(docs, text, lambda clean=clean: clean)
+    return docs
+
+
+def item_indexes(items: DataFrame, item_id: str, item_text: str, index_items: int) -> Iterator[ItemIndex]:
+    """Indexes of at most ``index_items`` items each; one without items if there are none."""
+    listed = items.select(F.col(item_id).cast("bigint"), F.coalesce(item_text, F.lit("")))
+    rows = listed.where(F.col(item_id).isNotNull()).toLocalIterator()
+    block = list(islice(rows, index_items))
+    while True:
+        yield ItemIndex([r[0] for r in block], [r[1] for r in block])
+        block = list(islice(rows, index_items))
+        if not block:
+            return
 
 
 def _leaks_of(docs, index, keep, text, least_score, least_overlap, schema) -> DataFrame:

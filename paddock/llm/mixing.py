@@ -12,10 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.classifier import LinearModel, Rows, features, fit
+from paddock.llm.classifier import LinearModel, Rows, features, fit, sigmoid
 from paddock.llm.rows import add_from_text, bounded_sample
 from paddock.session import stored
 
+# Share of training tokens that each language is to have.
+LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+
 
 def fit_domains(
     labelled: DataFrame, domains: list[str], text: str, label: str, key: str, most_rows: int = 4_000
@@ -29,11 +32,14 @@ def fit_domains(
     return [fit(Rows.of(numbers), (named == d).astype(float), turns=60) for d in domains]
 
 
-def add_memberships(df: DataFrame, models: list[LinearModel], text: str, keep: list[str]) -> DataFrame:
-    """The ``keep`` columns with ``tokens``, the number of words, and ``domains``.
-
-    ``domains`` has a probability for each model and sums to one.
-    """
+def add_memberships(
+    df: DataFrame,
+    models: list[LinearModel],
+    text: str,
+    keep: list[str] | None = None,
+    names: tuple[str, str] = ("tokens", "domains"),
+) -> DataFrame:
+    """Add the number of words and an array with a probability for each domain."""
     shared = df.sparkSession.sparkContext.broadcast(models)
 
     def make():
@@ -42,59 +48,66 @@ def add_memberships(df: DataFrame, models: list[LinearModel], text: str, keep: l
 
         def member(value: str | None) -> tuple:
             sums = biases + weights[features(value, bits)].sum(axis=0, dtype=np.float64)
-            parts = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+            parts = sigmoid(sums)
             return len((value or "").split()), parts / parts.sum()
 
         return member
 
-    return add_from_text(df, text, "tokens bigint, domains array<double>", make, keep)
+    return add_from_text(df, text, f"{names[0]} bigint, {names[1]} array<double>", make, keep)
 
 
-def _dot(domains: Column, factors: list[float]) -> Column:
-    return sum((domains[k] * F.lit(float(f)) for k, f in enumerate(factors)), F.lit(0.0))
+def rate(domains: Column, steps: list[list[float]]) -> Column:
+    """How often to show a row on average, from its domains and the steps of ``fit_rates``."""
+    found = F.lit(1.0)
+    for step in steps:
+        against = sum((domains[k] * F.lit(float(s)) for k, s in enumerate(step)), F.lit(0.0))
+        found = F.greatest(F.lit(0.0), found - against)
+    return found
 
 
 def fit_rates(
-    members: DataFrame, targets: list[float], total_tokens: float | None = None, tolerance: float = 1e-3, turns: int = 40
-) -> DataFrame:
-    """Add ``rate``, how often each document is to be shown on average.
+    members: DataFrame,
+    targets: list[float],
+    total_tokens: float | None = None,
+    tolerance: float = 1e-3,
+    turns: int = 40,
+) -> list[list[float]]:
+    """Fit the rates of all rows; ``rate`` gives them from the steps returned.
 
     Minimises the squared differences between the expected tokens of each
     domain and its target, each relative to the tokens that the domain has.
-    Every turn sums one number a domain over all rows and moves each rate
+    Every turn sums one number a domain over all rows and moves each row's rate
     against its gradient, then up to zero if it fell below.  ``total_tokens`` is
     by default the least with which no domain need be shown less than once.
     A domain without tokens is left out, and the others share its target.
     """
-    count = len(targets)
+    members = stored(members.select("tokens", "domains"))
 
-    def tokens(rated: DataFrame) -> np.ndarray:
-        sums = [F.sum(F.col("rate") * F.col("tokens") * F.col("domains")[k]) for k in range(count)]
-        return np.array([value or 0.0 for value in rated.agg(*sums).first()])
+    def tokens(steps: list[list[float]]) -> np.ndarray:
+        shown = rate(F.col("domains"), steps) * F.col("tokens")
+        sums = [F.sum(shown * F.col("domains")[k]) for k in range(len(targets))]
+        return np.array([value or 0.0 for value in members.agg(*sums).first()])
 
-    members = stored(members).withColumn("rate", F.lit(1.0))
-    natural = tokens(members)
-    present = natural > 0
-    wanted = np.where(present, targets, 0.0)
+    natural, steps = tokens([]), []
+    wanted = np.where(natural > 0, targets, 0.0)
     if not wanted.sum():
-        return members
+        return steps
     wanted = wanted / wanted.sum()
     if total_tokens is None:
         total_tokens = max(natural[wanted > 0] / wanted[wanted > 0])
-    goal, scale = wanted * total_tokens, np.where(present, natural, 1.0)
-    for turn in range(1, turns + 1):
-        over = (tokens(members) - goal) / scale
+    while len(steps) < turns:
+        over = (tokens(steps) - wanted * total_tokens) / np.where(natural > 0, natural, 1.0)
         if np.abs(over).max() < tolerance:
             break
-        moved = F.greatest(F.lit(0.0), F.col("rate") - _dot(F.col("domains"), over))
-        members = members.withColumn("rate", moved)
-        if turn % 5 == 0:
-            members = stored(members)
-    return members
-
-
-def repeat_rows(df: DataFrame, rate: Column, key: Column, least: int = 0) -> DataFrame:
-    """Show each row its rate's number of times; a fraction is decided by a hash of the key."""
-    chance = F.pmod(F.xxhash64(key, F.lit("times")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    times = F.greatest(F.lit(least), F.floor(rate + chance)).cast("int")
-    return df.where(times > 0).withColumn("_time", F.explode(F.sequence(F.lit(1), times))).drop("_time")
+        steps.append(over.tolist())
+    return steps
+
+
+def repeat_rows(df: DataFrame, times: Column, key: str, least: int = 0) -> DataFrame:
+    """Show each row that many times on average, ``least`` times at least.
+
+    A hash of the key decides whether a fraction counts as one more.
+    """
+    chance = F.pmod(F.xxhash64(F.col(key), F.lit("times")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    whole = F.greatest(F.lit(least), F.floor(times + chance)).cast("int")
+    return df.withColumn("_time", F.explode(F.when(whole > 0, F.sequence(F.lit(1), whole)))).drop("_time")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
+from paddock.llm.rows import document_key
 from paddock.session import stored
 
 HASH_SEED = 42
@@ -156,3 +157,14 @@ def near_copy_groups(
     return printed.join(found, "fingerprint", "left").select(
         *keep, "fingerprint", F.coalesce("root", "fingerprint").alias("root")
     )
+
+
+def keep_one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", **settings: int) -> DataFrame:
+    """One row of every group of near copies: the one with the smallest key.
+
+    Rows without a key come first.  All columns stay as they are.
+    """
+    keyed = df.withColumn("_key", document_key(df, key, text))
+    groups = near_copy_groups(keyed.select(F.col(key).alias("id"), F.col(text).alias("text"), "_key"), "text", ["id", "_key"], **settings)
+    first = groups.groupBy("root").agg(F.min(F.struct("id", "_key"))["_key"].alias("_key"))
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*df.columns)

@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.classifier import LinearModel, Rows, fit, word_hashes
-from paddock.llm.rows import add_from_text, bounded_sample
+from paddock.llm.classifier import LinearModel, Rows, fit, sigmoid, word_hashes
+from paddock.llm.rows import add_from_text, bounded_sample, filter_by_text
 
 IN_TOKEN = np.array([b > 32 for b in range(256)])
 # Letters and digits count by kind, other characters as themselves.
@@ -128,12 +128,17 @@ def fit_quality(df: DataFrame, text: str = "text", key: str = "doc_id", most_row
     return fit(Rows.of([np.array(f, np.int32) for f in found["features"]]), labels, bits=FEATURE_BITS)
 
 
+def quality_of(model: LinearModel, text: str | None) -> float:
+    """Score of one text, 0 to 1, higher for better text."""
+    total = model.bias + model.weights[layout_features(measure(text))].sum(dtype=np.float64)
+    return float(sigmoid(total))
+
+
 def score_quality(df: DataFrame, model: LinearModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``score``, 0 to 1, higher for better text; missing texts count as empty."""
-    weights, bias = model.weights, model.bias
+    """Add ``score``; missing texts count as empty."""
+    return add_from_text(df, text, "score double", lambda: lambda t: (quality_of(model, t),), keep)
 
-    def score(value: str | None) -> tuple:
-        total = bias + weights[layout_features(measure(value))].sum(dtype=np.float64)
-        return (float(1 / (1 + np.exp(-np.clip(total, -30, 30)))),)
 
-    return add_from_text(df, text, "score double", lambda: score, keep)
+def keep_good(df: DataFrame, model: LinearModel, text: str = "text", least_score: float = 0.5) -> DataFrame:
+    """The rows whose text scores ``least_score`` or more."""
+    return filter_by_text(df, text, lambda: lambda t: quality_of(model, t) >= least_score)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontaminate, mixing, near_copies, quality, sharding, toxicity
+from paddock.llm import decontaminate, language_model, mixing, near_copies, quality, sharding, spans, toxicity
 from paddock.session import join_path, stored
 
 SHARDS = 24
@@ -59,20 +59,15 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", "score", (F.col("score") >= 0.5).alias("keep"))
 
 
-# Share of training tokens that each language is to have.
-LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
-
-
 def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to show each document for the languages to reach their target weights."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
-    domains = list(LANGUAGE_TARGETS)
+    domains = list(mixing.LANGUAGE_TARGETS)
     models = mixing.fit_domains(docs, domains, "text", "lang", "doc_id")
-    rated = mixing.fit_rates(
-        mixing.add_memberships(docs, models, "text", ["doc_id"]), list(LANGUAGE_TARGETS.values())
-    )
+    members = stored(mixing.add_memberships(docs, models, "text", ["doc_id"]))
+    steps = mixing.fit_rates(members, list(mixing.LANGUAGE_TARGETS.values()))
     shares = [F.col("domains")[k].alias(name) for k, name in enumerate(domains)]
-    return rated.select("doc_id", "tokens", *shares, "rate")
+    return members.select("doc_id", "tokens", *shares, mixing.rate(F.col("domains"), steps).alias("rate"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,3 +75,15 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decontaminate.find_leaks(
         _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), ["doc_id"]
     )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pseudo-log-likelihood of every document under a model of all of them."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    vocabulary = language_model.build_vocabulary(docs)
+    return language_model.score_documents(docs, vocabulary, language_model.train(docs, vocabulary), keep=["doc_id"])
+
+
+def documents_without_repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the runs of sentences that an earlier one has."""
+    return spans.remove_repeated_spans(_table(spark, sf_dir, "documents"))

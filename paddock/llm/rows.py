@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,6 +42,27 @@ def add_from_text(
     return df.select(F.col(text).alias("_text"), *kept).mapInArrow(run, schema)
 
 
+def filter_by_text(df: DataFrame, text: str, make: Callable[[], Callable[[str | None], bool]]) -> DataFrame:
+    """Keep the rows whose text passes a test, with all their columns as they are.
+
+    ``make`` runs once a task and returns the test.  No row moves between tasks.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = make()
+        for batch in batches:
+            yield batch.filter(pa.array([passes(t.as_py()) for t in batch.column(position)], pa.bool_()))
+
+    position = df.columns.index(text)
+    return df.mapInArrow(run, df.schema)
+
+
+def document_key(df: DataFrame, key: str, text: str) -> Column:
+    """Never null and, but for repeated rows, different for every row."""
+    parts = [F.coalesce(df[c].cast("string"), F.lit("\0")) for c in (key, text)]
+    return F.md5(F.concat_ws("\1", *parts).cast("binary"))
+
+
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """At most ``rows`` rows, picked by a hash of the key: the same ones each time."""
     return df.orderBy(F.xxhash64(F.col(key).cast("string")), key).limit(rows)
