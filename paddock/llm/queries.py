@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontaminate, language_model, mixing, near_copies, quality, sharding, spans, toxicity
+from paddock.llm import decontaminate, language_model, mixing, near_copies, quality, sharding, spans, substrings, toxicity
 from paddock.session import join_path, stored
 
 SHARDS = 24
@@ -87,3 +87,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the runs of sentences that an earlier one has."""
     return spans.remove_repeated_spans(_table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur twice."""
+    return substrings.remove_repeated_strings(_table(spark, sf_dir, "documents")).drop("kept")
