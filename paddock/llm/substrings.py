@@ -148,7 +148,9 @@ def remove_repeated_strings(
                     ["string", *at, "first", "open"],
                 )
 
-    strings = docs.join(asked, at).select("_data", *at, "_runs").mapInArrow(
+    # The key is taken along so that this join and the last one read the texts
+    # from one shuffle.
+    strings = docs.join(asked, at).select("_data", *at, "_runs", "_key").mapInArrow(
         single_starts, "string bigint, _row bigint, _size int, first bigint, open boolean"
     )
     twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("string")
