@@ -27,8 +27,8 @@ def lap_percent(distance_m: Column, track_length_m: float = DEFAULT_TRACK_LENGTH
 
 
 def clean_text(value: Column) -> Column:
-    """Trim a text value and turn the missing marker into null."""
-    trimmed = F.trim(value.cast("string"))
+    """Trim white space around a text value and turn the missing marker into null."""
+    trimmed = F.btrim(value.cast("string"), F.lit(" \t\n\r\f\v"))
     return F.when(trimmed != F.lit(MISSING_MARKER), trimmed)
 
 

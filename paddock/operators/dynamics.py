@@ -90,12 +90,16 @@ def braking_zones(silver: DataFrame) -> DataFrame:
     """Maximal runs of consecutive samples with the brake pressed, per lap.
 
     Samples are first made unique per session and overall frame (keeping the
-    one with the largest brake).  Ordered by the overall frame counter, a
+    one with the largest brake; of equals that of the earliest lap, then the
+    shortest distance).  Ordered by the overall frame counter, a
     run opens on a braking sample whose previous sample was not braking or
     belonged to another lap.
     """
     samples = silver.groupBy("session_uid", "overall_frame_id").agg(
-        F.max_by(F.struct("brake", "current_lap_num", "lap_distance_meters"), F.col("brake")).alias("s")
+        F.max_by(
+            F.struct("brake", "current_lap_num", "lap_distance_meters"),
+            F.struct("brake", -F.col("current_lap_num").cast("int"), -F.col("lap_distance_meters")),
+        ).alias("s")
     ).select(
         "session_uid",
         "overall_frame_id",

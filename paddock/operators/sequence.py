@@ -113,9 +113,12 @@ def trailing_range_mean(
     and ``window_rows``.
     """
     key = F.col(order).cast("double")
-    bucket = F.floor(key / F.lit(float(width)))
+    # Infinite times and NaN are near nothing but themselves: one bucket holds
+    # them, without look-back rows.
+    finite = F.abs(key) < float("inf")
+    bucket = F.when(finite, F.floor(key / F.lit(float(width))))
     home = df.select("*", key.alias("_t"), bucket.alias(BUCKET), F.lit(True).alias("_home"))
-    look_back = df.select(
+    look_back = df.where(finite).select(
         "*", key.alias("_t"), (bucket + 1).alias(BUCKET), F.lit(False).alias("_home")
     )
     both = home.unionByName(look_back)

@@ -28,16 +28,19 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from paddock.operators.align import FRAME_KEYS, align_frames
+from paddock.operators.align import FRAME_KEYS, align_frames, silver_frames
 from paddock.operators.decode import PACKET_HASH, decode_laps, decode_telemetry
 from paddock.operators.layouts import SILVER_LAP_FIELDS
 from paddock.session import join_path
 
 BATCH = "batch"
+BATCH_NOTES = "batch bigint, key string, finished boolean"
 BATCH_KEY = "batch_key"
 SESSION_BUCKET = "session_bucket"
 SESSION_BUCKETS = 64
+STAMPS = {BATCH_KEY: T.StringType(), SESSION_BUCKET: T.IntegerType(), BATCH: T.LongType()}
 
 
 def _session_bucket():
@@ -56,19 +59,22 @@ def store_paths(root: str) -> dict[str, str]:
         "telemetry": join_path(root, "telemetry_packets"),
         "laps": join_path(root, "lap_packets"),
         "silver": join_path(root, "silver"),
+        "batches": join_path(root, "batches"),
     }
 
 
-def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """A store's rows, or an empty frame with the expected columns."""
-    if _path_exists(spark, path):
-        return spark.read.parquet(path)
-    return (
-        like.limit(0)
-        .withColumn(BATCH_KEY, F.lit(None).cast("string"))
-        .withColumn(SESSION_BUCKET, F.lit(0))
-        .withColumn(BATCH, F.lit(0).cast("bigint"))
+def _stored(spark: SparkSession, path: str, like: T.StructType) -> DataFrame:
+    """A store's rows.
+
+    The columns are declared, since a store holds no file while every batch so
+    far had nothing for it.
+    """
+    schema = T.StructType(
+        [f for f in like if f.name not in STAMPS] + [T.StructField(n, t) for n, t in STAMPS.items()]
     )
+    if not _path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _write_batch(df: DataFrame, path: str, by_session: bool = True) -> None:
@@ -81,24 +87,36 @@ def _write_batch(df: DataFrame, path: str, by_session: bool = True) -> None:
     )
 
 
-def batch_key(paths: list[str]) -> str:
-    """A stable name for a batch of input files."""
-    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:32]
+def batch_key(spark: SparkSession, paths: list[str]) -> str:
+    """A name for a batch of input files as they are now.
 
+    Size and time of change are part of it: a file that has grown makes a new
+    batch, whose packets pair with all that is stored.
+    """
+    configuration = spark.sparkContext._jsc.hadoopConfiguration()
+    versions = []
+    for path in sorted(paths):
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        status = hpath.getFileSystem(configuration).getFileStatus(hpath)
+        versions.append(f"{path} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(versions).encode()).hexdigest()[:32]
 
-def batch_number(spark: SparkSession, root: str, key: str) -> int:
-    """The batch number already given to ``key``, or the next free one.
 
-    Reads one row per batch ever merged.
-    """
-    path = store_paths(root)["telemetry"]
-    if not _path_exists(spark, path):
-        return 1
-    seen = spark.read.parquet(path).select(BATCH, BATCH_KEY).distinct().collect()
-    for row in seen:
-        if row[BATCH_KEY] == key:
-            return int(row[BATCH])
-    return max((int(r[BATCH]) for r in seen), default=0) + 1
+def _note_batch(spark: SparkSession, root: str, batch: int, key: str, finished: bool) -> None:
+    note = spark.createDataFrame([(batch, key, finished)], BATCH_NOTES)
+    note.coalesce(1).write.mode("append").parquet(store_paths(root)["batches"])
+
+
+def batch_notes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per batch number: its key and whether it was merged to the end."""
+    path = store_paths(root)["batches"]
+    notes = spark.read.schema(BATCH_NOTES).parquet(path) if _path_exists(spark, path) else spark.createDataFrame([], BATCH_NOTES)
+    return notes.groupBy("batch").agg(F.max("key").alias("key"), F.max("finished").alias("finished"))
+
+
+def _broken_batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of merges that stopped half way; their rows are never read."""
+    return [r["batch"] for r in batch_notes(spark, root).where("not finished").select("batch").collect()]
 
 
 def add_batch(
@@ -110,8 +128,12 @@ def add_batch(
     dedup: bool = False,
     column: str = "string",
     on_error: str = "drop",
+    leave_out: list[int] | None = None,
 ) -> None:
-    """Decode one batch of log rows and add its packets and silver rows."""
+    """Decode one batch of log rows and add its packets and silver rows.
+
+    Stored rows of the batches in ``leave_out`` are passed over.
+    """
     paths = store_paths(root)
     bucket = _session_bucket()
     new_tel = decode_telemetry(log, column=column, on_error=on_error, with_hash=dedup).withColumn(SESSION_BUCKET, bucket)
@@ -124,8 +146,10 @@ def add_batch(
         for r in new_tel.select(SESSION_BUCKET).unionByName(new_laps.select(SESSION_BUCKET)).distinct().collect()
     ]
     earlier = (F.col(BATCH) < batch) & F.col(SESSION_BUCKET).isin(touched)
-    old_tel = _stored(spark, paths["telemetry"], new_tel).where(earlier)
-    old_laps = _stored(spark, paths["laps"], new_laps).where(earlier)
+    earlier &= ~F.col(BATCH).isin(leave_out or [])
+    tel_schema, lap_schema = new_tel.schema, new_laps.schema
+    old_tel = _stored(spark, paths["telemetry"], tel_schema).where(earlier)
+    old_laps = _stored(spark, paths["laps"], lap_schema).where(earlier)
     if dedup:
         new_tel = new_tel.dropDuplicates([PACKET_HASH]).join(
             old_tel.select(PACKET_HASH), PACKET_HASH, "left_anti"
@@ -141,8 +165,8 @@ def add_batch(
     _write_batch(new_tel.select("*", *stamp), paths["telemetry"])
     _write_batch(new_laps.select("*", *stamp), paths["laps"])
     this_batch = (F.col(BATCH) == batch) & F.col(SESSION_BUCKET).isin(touched)
-    stored_tel = spark.read.parquet(paths["telemetry"]).where(this_batch)
-    stored_laps = spark.read.parquet(paths["laps"]).where(this_batch)
+    stored_tel = _stored(spark, paths["telemetry"], tel_schema).where(this_batch)
+    stored_laps = _stored(spark, paths["laps"], lap_schema).where(this_batch)
     all_laps = old_laps.select(*lap_cols).unionByName(stored_laps.select(*lap_cols))
     added = align_frames(stored_tel.select(*tel_cols), all_laps).unionByName(
         align_frames(old_tel.select(*tel_cols), stored_laps.select(*lap_cols))
@@ -152,8 +176,9 @@ def add_batch(
 
 def stored_silver(spark: SparkSession, root: str) -> DataFrame:
     """The silver rows of every batch added so far."""
-    path = store_paths(root)["silver"]
-    return spark.read.parquet(path).drop(BATCH, BATCH_KEY)
+    columns = silver_frames(spark.createDataFrame([], "string string")).schema
+    rows = _stored(spark, store_paths(root)["silver"], columns)
+    return rows.where(~F.col(BATCH).isin(_broken_batches(spark, root))).select(*columns.names)
 
 
 def merge_new_logs(
@@ -166,9 +191,17 @@ def merge_new_logs(
     """Merge one batch of newly arrived log files into silver, idempotently.
 
     A packet counts once however often it was received; merging the same
-    files again changes nothing.  Returns the whole silver table.
+    files again changes nothing.  Batches are numbered in a table of their own,
+    before anything else is written.  A merge that was interrupted leaves rows
+    that nothing reads, and starts over under a new number when it is repeated.
+    Returns the whole silver table.
     """
-    key = batch_key(source_files)
-    batch = batch_number(spark, root, key)
-    add_batch(spark, log, root, batch, key, dedup=True, column=column)
+    key = batch_key(spark, source_files)
+    notes = batch_notes(spark, root)
+    if notes.where(F.col("finished") & (F.col("key") == key)).isEmpty():
+        batch = (notes.agg(F.max("batch")).first()[0] or 0) + 1
+        broken = _broken_batches(spark, root)
+        _note_batch(spark, root, batch, key, finished=False)
+        add_batch(spark, log, root, batch, key, dedup=True, column=column, leave_out=broken)
+        _note_batch(spark, root, batch, key, finished=True)
     return stored_silver(spark, root)
