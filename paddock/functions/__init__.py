@@ -1,49 +1 @@
 """Column expressions: packet byte readers, clocks and text parsing."""
-
-from paddock.functions.binary import (
-    base64_bytes,
-    byte_at,
-    f32_from_bits,
-    read_field,
-    strip_whitespace,
-)
-from paddock.functions.clocks import (
-    clock,
-    clock_to_ms,
-    second_bucket,
-    session_clock,
-    session_time,
-)
-from paddock.functions.scalars import (
-    DEFAULT_TRACK_LENGTH_M,
-    as_percent,
-    clean_text,
-    is_missing,
-    lap_percent,
-    ms_to_seconds,
-    parse_double,
-    parse_int,
-    parse_long,
-)
-
-__all__ = [
-    "DEFAULT_TRACK_LENGTH_M",
-    "as_percent",
-    "base64_bytes",
-    "byte_at",
-    "clean_text",
-    "clock",
-    "clock_to_ms",
-    "f32_from_bits",
-    "is_missing",
-    "lap_percent",
-    "ms_to_seconds",
-    "parse_double",
-    "parse_int",
-    "parse_long",
-    "read_field",
-    "second_bucket",
-    "session_clock",
-    "session_time",
-    "strip_whitespace",
-]

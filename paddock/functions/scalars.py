@@ -32,11 +32,6 @@ def clean_text(value: Column) -> Column:
     return F.when(trimmed != F.lit(MISSING_MARKER), trimmed)
 
 
-def is_missing(value: Column) -> Column:
-    """True when a raw value is null or the missing marker (after trimming)."""
-    return clean_text(value).isNull()
-
-
 def parse_long(value: Column) -> Column:
     """Integer text to bigint; null when missing or unparsable."""
     return clean_text(value).try_cast("bigint")

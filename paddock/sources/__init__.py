@@ -9,7 +9,7 @@ from paddock.sources.lake import (
     register_views,
     write_table,
 )
-from paddock.sources.packets import LOG_SCHEMA, read_packet_table, read_packets, write_packets_json
+from paddock.sources.packets import LOG_SCHEMA, read_packets, write_packets_json
 
 __all__ = [
     "LOG_SCHEMA",
@@ -17,7 +17,6 @@ __all__ = [
     "drop_tables",
     "ingest_bronze",
     "read_csv",
-    "read_packet_table",
     "read_packets",
     "read_table",
     "register_views",

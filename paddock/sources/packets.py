@@ -44,11 +44,6 @@ def read_packets(
     return spark.read.schema(declared).option("mode", "PERMISSIVE").json(paths)
 
 
-def read_packet_table(spark: SparkSession, path: str) -> DataFrame:
-    """A packet log stored as Parquet."""
-    return spark.read.parquet(path)
-
-
 def write_packets_json(log: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Write a packet log as JSON lines (one object per row)."""
     chosen = columns or list(log.columns)
