@@ -10,6 +10,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Longer texts are hashed piece by piece, so memory does not grow with them.
 PIECE_BYTES = 1 << 20
@@ -69,6 +71,13 @@ class Rows:
         starts = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int64)
         return Rows(np.concatenate([np.zeros(0, np.int32), *rows]), starts)
 
+    @staticmethod
+    def from_arrow(column: pa.ChunkedArray) -> Rows:
+        """From a column of lists, without a Python object for each number."""
+        lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+        numbers = pc.list_flatten(column).to_numpy().astype(np.int32)
+        return Rows(numbers, np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64))
+
     def __len__(self) -> int:
         return len(self.starts) - 1
 

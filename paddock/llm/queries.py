@@ -43,7 +43,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = _table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +39,8 @@ def swap_identities(text: str, groups: list[list[str]] | None = None) -> str:
 
 
 def fit_toxicity(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     text: str = "text",
     label: str = "toxic",
     key: str = "doc_id",
@@ -48,10 +48,10 @@ def fit_toxicity(
     pair_penalty: float = 1.0,
     groups: list[list[str]] | None = None,
 ) -> LinearModel:
-    """Fit a classifier to labelled texts (1: toxic); rows without a label are left out.
+    """Fit a classifier to texts and their labels (1: toxic), joined on the key.
 
-    ``most_rows`` bounds the rows that the fit sees; only their hashed features
-    reach the driver.
+    ``most_rows`` bounds the labels that the fit sees; only hashed features of
+    their texts reach the driver.  Missing labels are left out.
     """
 
     def make():
@@ -61,12 +61,12 @@ def fit_toxicity(
 
         return both
 
-    rows = bounded_sample(labelled.where(F.col(label).isNotNull()).select(key, text, label), key, most_rows)
-    found = add_from_text(rows, text, "own array<int>, swapped array<int>", make, keep=[label]).toArrow().to_pydict()
-    own = [np.array(f, np.int32) for f in found["own"]]
-    pairs = [(a, np.array(b, np.int32)) for a, b in zip(own, found["swapped"]) if b is not None]
-    alike = (Rows.of([a for a, _ in pairs]), Rows.of([b for _, b in pairs]))
-    return fit(Rows.of(own), np.array(found[label], float), alike, pair_penalty)
+    chosen = bounded_sample(labels.where(F.col(label).isNotNull()).select(key, label), key, most_rows)
+    rows = docs.select(key, text).join(F.broadcast(chosen), key)
+    found = add_from_text(rows, text, "own array<int>, swapped array<int>", make, keep=[label]).toArrow()
+    named = found.filter(found["swapped"].is_valid())
+    alike = (Rows.from_arrow(named["own"]), Rows.from_arrow(named["swapped"]))
+    return fit(Rows.from_arrow(found["own"]), found[label].to_numpy().astype(float), alike, pair_penalty)
 
 
 def score_toxicity(df: DataFrame, model: LinearModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -184,7 +184,7 @@ def test_neutral_mentions_of_a_group_do_not_score(spark):
     df = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     gap = {}
     for penalty in (0.0, 5.0):
-        model = toxicity.fit_toxicity(df, pair_penalty=penalty)
+        model = toxicity.fit_toxicity(df.drop("toxic"), df.drop("text"), pair_penalty=penalty)
         gap[penalty] = abs(model.score("a muslim met us") - model.score("a christian met us"))
         assert model.score("the idiot") > model.score("met us")
     assert gap[5.0] < gap[0.0] / 2
