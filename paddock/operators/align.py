@@ -44,13 +44,14 @@ def align_frames(telemetry: DataFrame, laps: DataFrame) -> DataFrame:
     Every pair counts: repeated packets or frame ids multiply rows, and
     unmatched frames vanish.  Header columns come from the telemetry side.
     """
-    lap_side = on_track(laps.select(*FRAME_KEYS, *SILVER_LAP_FIELDS))
+    lap_fields = [f for f in SILVER_LAP_FIELDS if f in laps.columns]
+    lap_side = on_track(laps.select(*FRAME_KEYS, *lap_fields))
     joined = telemetry.join(lap_side, FRAME_KEYS, "inner")
     telemetry_columns = [c for c in telemetry.columns]
     return joined.select(
         *telemetry_columns,
         session_time(F.col("session_timestamp")).alias("session_time"),
-        *SILVER_LAP_FIELDS,
+        *lap_fields,
     )
 
 
@@ -60,10 +61,23 @@ def silver_frames(
     column: str = "string",
     on_error: str = "drop",
     method: str = "arrow",
+    fields: list[str] | None = None,
+    session_uid: str | None = None,
 ) -> DataFrame:
-    """Silver rows straight from a raw packet log."""
-    telemetry = decode_telemetry(log, layout, column, on_error, method)
-    laps = decode_laps(log, list(SILVER_LAP_FIELDS), column, on_error, method)
+    """Silver rows straight from a raw packet log.
+
+    ``fields`` names the telemetry and lap columns to decode, all by default;
+    header columns, ``session_time`` and the lap distance are always there.
+    ``session_uid`` narrows both sides to one session before they are decoded.
+    """
+    lap_fields, telemetry_fields = list(SILVER_LAP_FIELDS), None
+    if fields is not None:
+        lap_fields = [f for f in SILVER_LAP_FIELDS if f in fields or f == "lap_distance_meters"]
+        telemetry_fields = [f for f in fields if f not in SILVER_LAP_FIELDS]
+    telemetry = decode_telemetry(
+        log, layout, column, on_error, method, fields=telemetry_fields, session_uid=session_uid
+    )
+    laps = decode_laps(log, lap_fields, column, on_error, method, session_uid=session_uid)
     return align_frames(telemetry, laps)
 
 

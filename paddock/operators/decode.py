@@ -16,6 +16,8 @@ the job (``on_error="fail"``, the default for pipelines), are dropped
 
 from __future__ import annotations
 
+import base64
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,6 +73,19 @@ def maybe_of_type(text: Column, packet_id: int) -> Column:
     return F.coalesce(type_hint(text) == F.lit(packet_id), F.lit(True))
 
 
+def maybe_of_session(text: Column, packet_id: int, session_uid: str) -> Column:
+    """False only for rows that certainly hold another packet type or session.
+
+    The type and the session id are bytes 6 to 14, exactly base64 characters
+    9 to 20.  Texts with white space among the first characters are kept.
+    """
+    if not (session_uid.isascii() and session_uid.isdigit() and int(session_uid) < 1 << 64):
+        return F.lit(False)
+    wanted = base64.b64encode(bytes([packet_id]) + int(session_uid).to_bytes(8, "little")).decode()
+    plain = F.substring(text, 1, 20).rlike("^[A-Za-z0-9+/]{20}$")
+    return F.when(plain, F.substring(text, 9, 12) == F.lit(wanted)).otherwise(F.lit(True))
+
+
 def malformed_reason(text: Column, packet: Column, body_sizes: dict | None = None) -> Column:
     """Why a row cannot be decoded, or null when it can.
 
@@ -257,10 +272,14 @@ def decode_body(
     on_error: str = "drop",
     method: str = "arrow",
     with_hash: bool = False,
+    session_uid: str | None = None,
 ) -> DataFrame:
     """Header plus the body fields of every packet of one type.
 
     Packets of the type that are shorter than the layout are malformed.
+    Given ``session_uid``, only packets of that session are returned, and most
+    others are skipped before they are decoded.  A layout without body fields
+    needs no Python stage.
     ``with_hash`` adds ``packet_hash``, the SHA-256 of the packet bytes, which
     identifies a packet whatever its capture time or host.
     """
@@ -270,6 +289,8 @@ def decode_body(
         # Skip other packet types before the full base64 decode; a strict
         # decode must still look at every row.
         log = log.where(maybe_of_type(F.col(column), packet_id))
+        if session_uid is not None:
+            log = log.where(maybe_of_session(F.col(column), packet_id, session_uid))
     parsed = with_packet_bytes(log, column)
     reason = malformed_reason(F.col(column), F.col(PACKET), sizes if on_error == "fail" else {})
     guarded = _guard(parsed, reason, on_error)
@@ -277,7 +298,9 @@ def decode_body(
     typed = guarded.where((byte_at(packet, 6) == F.lit(packet_id)) & (F.length(packet) >= layout.size))
     # One decoder reads header and body together; only the type byte is
     # read natively, for routing.
-    body = decode_fields(typed, HEADER + layout, method)
+    body = decode_fields(typed, HEADER + layout, method if layout.fields else "native")
+    if session_uid is not None:
+        body = body.where(F.col("session_uid") == F.lit(session_uid))
     identity = [F.sha2(packet, 256).alias(PACKET_HASH)] if with_hash else []
     return body.select(*HEADER.names, *layout.names, *identity)
 
@@ -289,14 +312,18 @@ def decode_telemetry(
     on_error: str = "drop",
     method: str = "arrow",
     with_hash: bool = False,
+    fields: list[str] | None = None,
+    session_uid: str | None = None,
 ) -> DataFrame:
     """Car telemetry packets (type 6): 12 header and 31 telemetry columns.
 
     ``layout`` is ``"gapped"`` (the default offsets, which skip byte 62),
-    ``"contiguous"`` (the packed record) or any ``Layout``.
+    ``"contiguous"`` (the packed record) or any ``Layout``.  ``fields`` narrows
+    the telemetry columns decoded, ``session_uid`` the packets.
     """
     chosen = TELEMETRY_LAYOUTS[layout] if isinstance(layout, str) else layout
-    return decode_body(log, TELEMETRY_PACKET_ID, chosen, column, on_error, method, with_hash)
+    chosen = chosen if fields is None else chosen.select(fields)
+    return decode_body(log, TELEMETRY_PACKET_ID, chosen, column, on_error, method, with_hash, session_uid)
 
 
 def decode_laps(
@@ -306,6 +333,7 @@ def decode_laps(
     on_error: str = "drop",
     method: str = "arrow",
     with_hash: bool = False,
+    session_uid: str | None = None,
 ) -> DataFrame:
     """Lap state packets (type 2): 12 header and 29 lap columns.
 
@@ -313,7 +341,7 @@ def decode_laps(
     packet must still hold all 79 bytes of the lap record.
     """
     layout = LAP if fields is None else LAP.select(fields)
-    return decode_body(log, LAP_PACKET_ID, layout, column, on_error, method, with_hash)
+    return decode_body(log, LAP_PACKET_ID, layout, column, on_error, method, with_hash, session_uid)
 
 
 def malformed_packets(log: DataFrame, column: str = "string") -> DataFrame:

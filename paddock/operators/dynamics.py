@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.scalars import as_percent
 from paddock.operators.sequence import previous_row, run_starts, trailing_range_mean
+from paddock.session import stored
 
 LAP_KEYS = ["session_uid", "current_lap_num"]
 
@@ -93,7 +94,8 @@ def braking_zones(silver: DataFrame) -> DataFrame:
     one with the largest brake; of equals that of the earliest lap, then the
     shortest distance).  Ordered by the overall frame counter, a
     run opens on a braking sample whose previous sample was not braking or
-    belonged to another lap.
+    belonged to another lap.  The samples are stored, since ordered scans read
+    them several times.
     """
     samples = silver.groupBy("session_uid", "overall_frame_id").agg(
         F.max_by(
@@ -108,7 +110,7 @@ def braking_zones(silver: DataFrame) -> DataFrame:
         F.col("s.lap_distance_meters").alias("lap_distance_meters"),
     )
     with_prev = previous_row(
-        samples, ["session_uid"], "overall_frame_id", ["brake", "current_lap_num"]
+        stored(samples), ["session_uid"], "overall_frame_id", ["brake", "current_lap_num"]
     )
     braking = F.col("brake") > 0
     opens = braking & (

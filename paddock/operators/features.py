@@ -23,6 +23,20 @@ from paddock.functions.scalars import (
 
 LAP_KEYS = ["session_uid", "current_lap_num"]
 
+# What has to be decoded for the labels, and for gold.
+LABEL_FIELDS = ["current_lap_num", "current_lap_time_in_ms"]
+GOLD_FIELDS = LABEL_FIELDS + [
+    "speed",
+    "throttle",
+    "steer",
+    "brake",
+    "gear",
+    "rpm",
+    "drs",
+    "rev_light_percentage",
+    "engine_temp",
+]
+
 GOLD_COLUMNS = [
     "session_uid",
     "current_lap_num",
@@ -52,14 +66,18 @@ def lap_time_labels(silver: DataFrame) -> DataFrame:
     )
 
 
-def with_lap_time_label(silver: DataFrame) -> DataFrame:
+def with_lap_time_label(silver: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Add ``time_to_predict`` to every row.
 
+    ``labels`` is the result of ``lap_time_labels``.  Made from a silver of only
+    the columns it needs, it spares a second pass over wide rows.
+
     The label is constant within a lap and at least each row's own lap time;
     a lap with one sample gets that sample's time, and unfinished laps get
     a partial label.  Filters on anything but session or lap must come after.
     """
-    return silver.join(lap_time_labels(silver), LAP_KEYS, "inner")
+    labels = lap_time_labels(silver) if labels is None else labels
+    return silver.join(labels, LAP_KEYS, "inner")
 
 
 def _feature_columns(track_length_m: float):
@@ -86,13 +104,14 @@ def lap_features(
     silver: DataFrame,
     track_length_m: float = DEFAULT_TRACK_LENGTH_M,
     extra: list[str] | None = None,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """The 16-column gold table, one row per silver row, in no set order.
 
     ``extra`` carries further silver columns (such as ``frame_id``) after
     the gold columns.
     """
-    labelled = with_lap_time_label(silver)
+    labelled = with_lap_time_label(silver, labels)
     carried = [F.col(c) for c in (extra or [])]
     return labelled.select(*_feature_columns(track_length_m), F.col("time_to_predict"), *carried)
 
@@ -129,6 +148,7 @@ def session_timeline(
     session_uid: str | None = None,
     track_length_m: float = DEFAULT_TRACK_LENGTH_M,
     extra: list[str] | None = None,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """The 17-column timeline of one session.
 
@@ -139,7 +159,7 @@ def session_timeline(
     """
     chosen = resolve_session(silver, session_uid)
     one = for_session(silver, chosen) if chosen is not None else silver.limit(0)
-    labelled = with_lap_time_label(one)
+    labelled = with_lap_time_label(one, labels)
     carried = [F.col(c) for c in (extra or [])]
     return labelled.select(
         *_feature_columns(track_length_m),
@@ -163,9 +183,9 @@ def lap_progress(silver: DataFrame, track_length_m: float = DEFAULT_TRACK_LENGTH
     )
 
 
-def lap_time_label_rows(silver: DataFrame) -> DataFrame:
+def lap_time_label_rows(silver: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Per silver row: keys, frame, lap seconds and the lap's label."""
-    return with_lap_time_label(silver).select(
+    return with_lap_time_label(silver, labels).select(
         "session_uid",
         F.col("current_lap_num").cast("int").alias("current_lap_num"),
         "frame_id",

@@ -14,6 +14,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.session import stored
+
 # Numeric gold columns a single sample offers as features for its lap's
 # final time.
 LAP_TIME_FEATURES = [
@@ -119,14 +121,19 @@ def lap_style_features(silver: DataFrame) -> DataFrame:
 
 
 def lap_style_clusters(silver: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster laps into driving styles with k-means on scaled summaries."""
-    laps = _finite_features(lap_style_features(silver), STYLE_FEATURES)
+    """Cluster laps into driving styles with k-means on scaled summaries.
+
+    A lap with an average that is not finite gets a null style.
+    """
+    every = stored(lap_style_features(silver))
+    laps = _finite_features(every, STYLE_FEATURES)
     assembler = VectorAssembler(inputCols=STYLE_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="style")
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(laps)
-    return model.transform(laps).select(
-        "session_uid", "current_lap_num", "samples", *STYLE_FEATURES, F.col("style").cast("int").alias("style")
+    styles = model.transform(laps).select("session_uid", "current_lap_num", F.col("style").cast("int").alias("style"))
+    return every.join(styles, ["session_uid", "current_lap_num"], "left").select(
+        "session_uid", "current_lap_num", "samples", *STYLE_FEATURES, "style"
     )
 
 

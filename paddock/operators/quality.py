@@ -205,8 +205,12 @@ SILVER_RANGES = [
 ]
 
 
-def silver_quality_report(silver: DataFrame) -> DataFrame:
-    """Violations of not-null, range and unique-key rules on silver."""
+def silver_quality_report(silver: DataFrame, frames: DataFrame | None = None) -> DataFrame:
+    """Violations of not-null, range and unique-key rules on silver.
+
+    ``frames`` holds the same rows with only their keys, if those are cheaper
+    to get than by reading silver again.
+    """
     counts: dict[tuple[str, str], Column] = {}
     for name in silver.columns:
         counts[(name, "not_null")] = F.count_if(F.col(name).isNull())
@@ -224,7 +228,8 @@ def silver_quality_report(silver: DataFrame) -> DataFrame:
     finite = ~F.isnan(distance) & (F.abs(distance) != F.lit(float("inf")))
     counts[("lap_distance_meters", "range")] = F.count_if(distance.isNotNull() & ~(finite & (distance >= 0)))
     rules = _rule_rows("silver", counts, silver).select("rule", "column_name", "violations")
-    unique = _extra_rows(silver, ["session_uid", "frame_id"]).select(
+    frames = silver if frames is None else frames
+    unique = _extra_rows(frames, ["session_uid", "frame_id"]).select(
         F.lit("unique_key").alias("rule"), F.lit("session_uid+frame_id").alias("column_name"), "violations"
     )
     return rules.unionByName(unique)

@@ -113,15 +113,14 @@ def trailing_range_mean(
     and ``window_rows``.
     """
     key = F.col(order).cast("double")
-    # Infinite times and NaN are near nothing but themselves: one bucket holds
-    # them, without look-back rows.
-    finite = F.abs(key) < float("inf")
-    bucket = F.when(finite, F.floor(key / F.lit(float(width))))
-    home = df.select("*", key.alias("_t"), bucket.alias(BUCKET), F.lit(True).alias("_home"))
-    look_back = df.where(finite).select(
-        "*", key.alias("_t"), (bucket + 1).alias(BUCKET), F.lit(False).alias("_home")
-    )
-    both = home.unionByName(look_back)
+    # Infinite times, NaN and times too large to count in widths are near nothing
+    # but themselves: one bucket holds them, without look-back rows.
+    countable = F.abs(key) < width * 2.0**60
+    bucket = F.when(countable, F.floor(key / F.lit(float(width))))
+    home = F.struct(bucket.alias(BUCKET), F.lit(True).alias("_home"))
+    look_back = F.struct((bucket + 1).alias(BUCKET), F.lit(False).alias("_home"))
+    copies = F.when(countable, F.array(home, look_back)).otherwise(F.array(home))
+    both = df.select("*", key.alias("_t"), F.inline(copies))
     keys = ", ".join(f"`{c}`" for c in partition + [BUCKET])
     frame = (
         f"OVER (PARTITION BY {keys} ORDER BY `_t` "

@@ -16,21 +16,37 @@ from paddock.operators import laps as laps_ops
 from paddock.operators import model
 from paddock.operators.layouts import LAP_PACKET_ID, TELEMETRY_PACKET_ID, Layout
 from paddock.plans.tables import packet_log
-from paddock.session import join_path, materialize, shared_dir
+from paddock.session import join_path, shared_dir, stored
 from paddock.sources.lake import read_table, write_table
 
+TEMPERATURES = ("brake_temp", "surface_tyre_temp", "inner_tyre_temp")
+
+
+def _wheels(*channels: str) -> list[str]:
+    """Names of the four columns, one a wheel, of each channel."""
+    return [f"{channel}_{wheel}" for channel in channels for wheel in range(1, 5)]
 
-def _silver(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return align.silver_frames(packet_log(spark, lake_dir))
 
+def _silver(spark: SparkSession, lake_dir: str, *fields: str) -> DataFrame:
+    """Silver with only the named telemetry and lap columns decoded."""
+    return align.silver_frames(packet_log(spark, lake_dir), fields=list(fields))
 
-def _stored_silver(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Silver computed once and stored, for jobs that read it twice."""
-    return materialize(_silver(spark, lake_dir), "silver")
+
+def _labels(spark: SparkSession, lake_dir: str, session_uid: str | None = None) -> DataFrame:
+    log = packet_log(spark, lake_dir)
+    return features.lap_time_labels(align.silver_frames(log, fields=features.LABEL_FIELDS, session_uid=session_uid))
 
 
 def _gold(spark: SparkSession, lake_dir: str, extra=None) -> DataFrame:
-    return features.lap_features(_stored_silver(spark, lake_dir), extra=extra)
+    silver = _silver(spark, lake_dir, *features.GOLD_FIELDS)
+    return features.lap_features(silver, extra=extra, labels=_labels(spark, lake_dir))
+
+
+def _timeline(spark: SparkSession, lake_dir: str, session_uid: str | None, extra=None) -> DataFrame:
+    """One session's timeline; only packets of that session are decoded for it."""
+    chosen = features.resolve_session(_silver(spark, lake_dir), session_uid) or ""
+    silver = align.silver_frames(packet_log(spark, lake_dir), fields=features.GOLD_FIELDS, session_uid=chosen)
+    return features.session_timeline(silver, chosen, extra=extra, labels=_labels(spark, lake_dir, chosen))
 
 
 def packet_headers(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -104,7 +120,7 @@ def decode_records_by_layout(
 
 
 def silver_frames(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return _silver(spark, lake_dir)
+    return align.silver_frames(packet_log(spark, lake_dir))
 
 
 def matched_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -112,7 +128,7 @@ def matched_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def session_row_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return align.session_row_counts(decode.decode_telemetry(packet_log(spark, lake_dir)))
+    return align.session_row_counts(decode.decode_telemetry(packet_log(spark, lake_dir), fields=[]))
 
 
 def distinct_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -120,7 +136,7 @@ def distinct_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def laps_per_session(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return explore.laps_per_session(_silver(spark, lake_dir))
+    return explore.laps_per_session(_silver(spark, lake_dir, "current_lap_num"))
 
 
 def unmatched_frames(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -144,7 +160,8 @@ def gold_features(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def lap_time_label(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return features.lap_time_label_rows(_stored_silver(spark, lake_dir))
+    silver = _silver(spark, lake_dir, *features.LABEL_FIELDS)
+    return features.lap_time_label_rows(silver, _labels(spark, lake_dir))
 
 
 def gold_one_lap(spark: SparkSession, lake_dir: str, lap: int = 9) -> DataFrame:
@@ -152,11 +169,12 @@ def gold_one_lap(spark: SparkSession, lake_dir: str, lap: int = 9) -> DataFrame:
 
 
 def lap_progress(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return features.lap_progress(_silver(spark, lake_dir))
+    silver = _silver(spark, lake_dir, "speed", "brake", "throttle", *features.LABEL_FIELDS)
+    return features.lap_progress(silver)
 
 
 def session_timeline(spark: SparkSession, lake_dir: str, session_uid: str | None = None) -> DataFrame:
-    return features.session_timeline(_stored_silver(spark, lake_dir), session_uid)
+    return _timeline(spark, lake_dir, session_uid)
 
 
 def samples_per_second(spark: SparkSession, lake_dir: str, session_uid: str | None = None) -> DataFrame:
@@ -169,7 +187,7 @@ def session_second_profile(spark: SparkSession, lake_dir: str, session_uid: str
 
 
 def lap_trace_per_second(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return explore.lap_trace_per_second(_silver(spark, lake_dir))
+    return explore.lap_trace_per_second(_silver(spark, lake_dir, *features.LABEL_FIELDS))
 
 
 def lap_order(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -177,8 +195,7 @@ def lap_order(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def session_order(spark: SparkSession, lake_dir: str, session_uid: str | None = None) -> DataFrame:
-    timeline = features.session_timeline(_stored_silver(spark, lake_dir), session_uid, extra=["frame_id"])
-    return explore.in_session_order(timeline)
+    return explore.in_session_order(_timeline(spark, lake_dir, session_uid, extra=["frame_id"]))
 
 
 def preview_rows(spark: SparkSession, lake_dir: str, n: int = 5) -> DataFrame:
@@ -187,16 +204,15 @@ def preview_rows(spark: SparkSession, lake_dir: str, n: int = 5) -> DataFrame:
 
 
 def wheel_averages(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return features.wheel_averages(_silver(spark, lake_dir))
+    return features.wheel_averages(_silver(spark, lake_dir, *_wheels(*TEMPERATURES, "tyre_pressure")))
 
 
-
-def _laps(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return decode.decode_laps(packet_log(spark, lake_dir))
+def _laps(spark: SparkSession, lake_dir: str, *fields: str) -> DataFrame:
+    return decode.decode_laps(packet_log(spark, lake_dir), list(fields))
 
 
 def completed_lap_times(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return laps_ops.completed_lap_times(_laps(spark, lake_dir))
+    return laps_ops.completed_lap_times(_laps(spark, lake_dir, "current_lap_num", "last_lap_time"))
 
 
 def best_lap_per_session(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -204,19 +220,21 @@ def best_lap_per_session(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def sector_times(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return laps_ops.sector_times(_laps(spark, lake_dir))
+    times = [f"sector_{n}_time_{part}" for n in ("one", "two") for part in ("sc", "ms")]
+    return laps_ops.sector_times(_laps(spark, lake_dir, "sector", *features.LABEL_FIELDS, *times))
 
 
 def lap_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return laps_ops.lap_summary(_silver(spark, lake_dir))
+    silver = _silver(spark, lake_dir, "speed", "throttle", "brake", *features.LABEL_FIELDS)
+    return laps_ops.lap_summary(silver)
 
 
 def session_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return laps_ops.session_summary(_silver(spark, lake_dir))
+    return laps_ops.session_summary(_silver(spark, lake_dir, "speed", "current_lap_num"))
 
 
 def frame_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return laps_ops.frame_gaps(decode.decode_telemetry(packet_log(spark, lake_dir)))
+    return laps_ops.frame_gaps(decode.decode_telemetry(packet_log(spark, lake_dir), fields=[]))
 
 
 def flashback_events(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -228,27 +246,29 @@ def flashback_events(spark: SparkSession, lake_dir: str) -> DataFrame:
     log = packet_log(spark, lake_dir)
     frames = decode.decode_body(log, TELEMETRY_PACKET_ID, _frame_only(90), method="native")
     narrow = frames.select("session_uid", "overall_frame_id", "frame_id")
-    return laps_ops.flashback_events(materialize(narrow, "telemetry-frames"))
+    return laps_ops.flashback_events(stored(narrow))
 
 
 def tyre_temperature_by_lap(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return dynamics.tyre_temperature_by_lap(_silver(spark, lake_dir))
+    silver = _silver(spark, lake_dir, "current_lap_num", "engine_temp", *_wheels(*TEMPERATURES))
+    return dynamics.tyre_temperature_by_lap(silver)
 
 
 def gear_time_share(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return dynamics.gear_time_share(_gold(spark, lake_dir))
+    return dynamics.gear_time_share(_silver(spark, lake_dir, "current_lap_num", "gear"))
 
 
 def distance_binned_speed(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return dynamics.distance_binned_speed(_silver(spark, lake_dir))
+    silver = _silver(spark, lake_dir, "current_lap_num", "speed", "throttle", "brake")
+    return dynamics.distance_binned_speed(silver)
 
 
 def rolling_speed_one_second(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return dynamics.rolling_speed_one_second(_stored_silver(spark, lake_dir))
+    return dynamics.rolling_speed_one_second(_silver(spark, lake_dir, "speed", "throttle"))
 
 
 def braking_zones(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return dynamics.braking_zones(_stored_silver(spark, lake_dir))
+    return dynamics.braking_zones(_silver(spark, lake_dir, "brake", "current_lap_num"))
 
 
 def approx_distinct_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -257,7 +277,7 @@ def approx_distinct_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def approx_speed_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return sketches.approx_speed_quantiles(_silver(spark, lake_dir))
+    return sketches.approx_speed_quantiles(_silver(spark, lake_dir, "speed"))
 
 
 def listener_load_per_minute(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -265,18 +285,18 @@ def listener_load_per_minute(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def silver_quality_report(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return quality.silver_quality_report(_stored_silver(spark, lake_dir))
+    return quality.silver_quality_report(silver_frames(spark, lake_dir), _silver(spark, lake_dir))
 
 
 def lap_time_regression(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Train on even-digit sessions, predict the lap time of odd-digit ones."""
-    return model.lap_time_regression(_gold(spark, lake_dir))
+    return model.lap_time_regression(stored(_gold(spark, lake_dir)))
 
 
 def lap_time_scoring(spark: SparkSession, lake_dir: str, table: str = "lap_time_predictions") -> DataFrame:
     """Store a trained lap-time model, load it back, score new gold rows and
     store the predictions as a table."""
-    gold = _gold(spark, lake_dir)
+    gold = stored(_gold(spark, lake_dir))
     train, new_rows = model.split_by_session(gold)
     store = join_path(shared_dir(spark), "models", f"lap_time-{uuid.uuid4().hex[:12]}")
     model.fit_lap_time_model(train).write().overwrite().save(store)
@@ -287,7 +307,8 @@ def lap_time_scoring(spark: SparkSession, lake_dir: str, table: str = "lap_time_
 
 
 def lap_style_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return model.lap_style_clusters(_stored_silver(spark, lake_dir))
+    silver = _silver(spark, lake_dir, "current_lap_num", "speed", "throttle", "brake", "gear")
+    return model.lap_style_clusters(silver)
 
 
 def pit_lane_events(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -296,9 +317,9 @@ def pit_lane_events(spark: SparkSession, lake_dir: str) -> DataFrame:
         packet_log(spark, lake_dir), ["pit_status", "current_lap_num", "pit_lane_time_in_ms"], method="native"
     )
     narrow = laps.select("session_uid", "overall_frame_id", "pit_status", "current_lap_num", "pit_lane_time_in_ms")
-    return laps_ops.pit_lane_events(materialize(narrow, "pit-status"))
+    return laps_ops.pit_lane_events(stored(narrow))
 
 
 def lap_time_model_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Test RMSE of the lap-time model next to the training-mean baseline."""
-    return model.lap_time_model_metrics(_gold(spark, lake_dir))
+    return model.lap_time_model_metrics(stored(_gold(spark, lake_dir)))
