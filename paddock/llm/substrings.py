@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paddock.session import materialize
+
 TRIGGER_BYTES = 12
 BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -121,7 +123,14 @@ def remove_repeated_strings(
                 rest = [column.take(same) for column in batch.columns[1:]]
                 yield pa.RecordBatch.from_arrays([*rest, *map(pa.array, found.values())], [*at, *found])
 
-    runs = docs.select("_data", *at).mapInArrow(cut, "_row bigint, _size int, first bigint, starts bigint, core bigint, whole bigint")
+    # Phrases are cut once and stored, a few bytes each.  Most have a core that
+    # occurs nowhere else; only the others take part in what follows.
+    every = materialize(
+        docs.select("_data", *at).mapInArrow(cut, "_row bigint, _size int, first bigint, starts bigint, core bigint, whole bigint"),
+        "phrases",
+    )
+    cores = every.groupBy("core").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("core")
+    runs = materialize(every.join(cores, "core", "left_semi"), "shared-phrases")
     place = F.struct(*at, "first", "starts")
     distinct = runs.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("place"))
     repeated = distinct.where("times > 1").select("core", "whole")
