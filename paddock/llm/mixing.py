@@ -24,9 +24,12 @@ def fit_domains(
     labelled: DataFrame, domains: list[str], text: str, label: str, key: str, most_rows: int = 4_000
 ) -> list[LinearModel]:
     """One linear classifier a domain, from at most ``most_rows`` labelled rows."""
-    rows = bounded_sample(labelled.where(F.col(label).isin(domains)).select(key, text, label), key, most_rows)
+    known = labelled.where(F.col(label).isin(domains)).select(key, text, label)
+    chosen = bounded_sample(known.select(key), key, most_rows).distinct()
+    rows = known.join(F.broadcast(chosen), key, "left_semi")
     make = lambda: lambda value: (features(value),)
-    found = add_from_text(rows, text, "features array<int>", make, keep=[label]).toArrow().to_pydict()
+    # A key may have any number of rows, hence the limit.
+    found = add_from_text(rows, text, "features array<int>", make, keep=[label]).limit(most_rows).toArrow().to_pydict()
     numbers = [np.array(f, np.int32) for f in found["features"]]
     named = np.array(found[label], object)
     return [fit(Rows.of(numbers), (named == d).astype(float), turns=60) for d in domains]

@@ -123,7 +123,9 @@ def fit_quality(df: DataFrame, text: str = "text", key: str = "doc_id", most_row
 
     rows = bounded_sample(df.select(key), key, most_rows).distinct()
     chosen = df.select(key, text).join(F.broadcast(rows), key, "left_semi")
-    found = add_from_text(chosen, text, "votes string, features array<int>", make, keep=[]).toArrow().to_pydict()
+    # A key may have any number of rows, hence the limit.
+    sampled = add_from_text(chosen, text, "votes string, features array<int>", make, keep=[])
+    found = sampled.limit(most_rows).toArrow().to_pydict()
     labels = np.array([good[v] for v in found["votes"]])
     return fit(Rows.of([np.array(f, np.int32) for f in found["features"]]), labels, bits=FEATURE_BITS)
 

@@ -64,5 +64,12 @@ def document_key(df: DataFrame, key: str, text: str) -> Column:
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """At most ``rows`` rows, picked by a hash of the key: the same ones each time."""
-    return df.orderBy(F.xxhash64(F.col(key).cast("string")), key).limit(rows)
+    """At most ``rows`` rows, picked by a hash of the key: the same ones each time.
+
+    The rows are counted first, so that only about twice as many as are wanted
+    get past the filter on the hash and meet in the task that puts them in order.
+    """
+    order = F.xxhash64(F.col(key).cast("string"))
+    share = min(1.0, (2 * rows + 1000) / max(df.count(), 1))
+    highest = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    return df.where(order <= F.lit(highest).cast("bigint")).orderBy(order, key).limit(rows)

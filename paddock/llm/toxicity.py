@@ -63,7 +63,8 @@ def fit_toxicity(
 
     chosen = bounded_sample(labels.where(F.col(label).isNotNull()).select(key, label), key, most_rows)
     rows = docs.select(key, text).join(F.broadcast(chosen), key)
-    found = add_from_text(rows, text, "own array<int>, swapped array<int>", make, keep=[label]).toArrow()
+    # A key may have any number of rows, hence the limit.
+    found = add_from_text(rows, text, "own array<int>, swapped array<int>", make, keep=[label]).limit(most_rows).toArrow()
     named = found.filter(found["swapped"].is_valid())
     alike = (Rows.from_arrow(named["own"]), Rows.from_arrow(named["swapped"]))
     return fit(Rows.from_arrow(found["own"]), found[label].to_numpy().astype(float), alike, pair_penalty)

@@ -26,6 +26,7 @@ from paddock.llm import (
 )
 from paddock.llm.classifier import Rows, features, fit
 from paddock.llm.components import connected_components
+from paddock.llm.rows import bounded_sample
 
 SCHEMA = "doc_id bigint, text string, score string"
 DRAW = np.random.default_rng(5)
@@ -200,6 +201,14 @@ def test_quality_is_learned_from_votes(spark, nothing):
     assert quality.keep_good(nothing, quality.fit_quality(nothing)).count() == 0
 
 
+def test_samples_are_bounded_and_repeatable(spark, nothing):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
+    first, again = ([r["doc_id"] for r in bounded_sample(df, "doc_id", 50).collect()] for df in (rows, rows.repartition(7)))
+    assert len(first) == 50 and first == again
+    assert bounded_sample(rows, "doc_id", 30_000).count() == 20_000
+    assert bounded_sample(nothing, "doc_id", 50).count() == 0
+
+
 def test_rates_meet_their_targets(spark, nothing):
     rows = [(100, [0.9, 0.1])] * 70 + [(50, [0.2, 0.8])] * 40 + [(0, [0.5, 0.5])]
     members = spark.createDataFrame(rows, "tokens bigint, domains array<double>")
