@@ -308,22 +308,41 @@ def results_enriched(
     )
 
 
+def missing_ids(tables: dict[str, DataFrame]) -> DataFrame:
+    """Ids that rows refer to but that their master table lacks.
+
+    Has a column ``_refs0``, ``_refs1``, ... for each of ``FOREIGN_KEYS``: the
+    rows that refer to the id by it.  Every table is read once, and ids are
+    counted where they are read, so a driver of every race is one row a task.
+    """
+    parts = []
+    for name, raw in tables.items():
+        ids = {(name, key, -1) for _, _, master, key in FOREIGN_KEYS if master == name}
+        ids |= {(master, column, i) for i, (table, column, master, _) in enumerate(FOREIGN_KEYS) if table == name}
+        entries = [
+            F.struct(F.lit(master).alias("master"), F.col(column).alias("missing_id"), F.lit(i).alias("reference"))
+            for master, column, i in sorted(ids)
+            if master in tables
+        ]
+        if entries:
+            parts.append(typed(raw, name).select(F.inline(F.array(*entries))).where("missing_id IS NOT NULL"))
+    per_id = reduce(DataFrame.unionByName, parts).groupBy("master", "missing_id").agg(
+        F.count_if(F.col("reference") == -1).alias("_known"),
+        *[F.count_if(F.col("reference") == i).alias(f"_refs{i}") for i in range(len(FOREIGN_KEYS))],
+    )
+    return per_id.where("_known = 0").drop("_known")
+
+
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Ids with no row in their master table, with the rows that refer to them."""
-    typed_tables = {name: typed(df, name) for name, df in tables.items()}
-    parts = []
-    for table, column, master, key in FOREIGN_KEYS:
-        child = typed_tables[table].select(F.col(column).alias("missing_id")).where(
-            F.col("missing_id").isNotNull()
-        )
-        known = typed_tables[master].select(F.col(key).alias("missing_id"))
-        orphans = child.join(known, "missing_id", "left_anti")
-        parts.append(
-            orphans.groupBy("missing_id").agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "missing_id", "rows"
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    references = F.array(
+        *[
+            F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(f"_refs{i}").alias("rows"))
+            for i, (table, column, _, _) in enumerate(FOREIGN_KEYS)
+        ]
+    )
+    found = missing_ids(tables).select("missing_id", F.inline(references)).where("rows > 0")
+    return found.select("table_name", "column_name", "missing_id", "rows")
 
 
 def promote_results(bronze_results: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.scalars import MISSING_MARKER, clean_text
-from paddock.operators.history import FOREIGN_KEYS, KEYS, typed
+from paddock.operators.history import FOREIGN_KEYS, KEYS, missing_ids
 
 
 def _unpivot_text(df: DataFrame) -> DataFrame:
@@ -84,6 +84,23 @@ def _extra_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     return per_key.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("violations"))
 
 
+def _violations(counts: DataFrame, rules: dict[tuple[str, str, str], str]) -> DataFrame:
+    """One row for each (table, column, rule): the sum of the column of counts it names."""
+    totals = counts.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rules.values()])
+    stacked = F.array(
+        *[
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.lit(rule).alias("rule"),
+                F.col(name).alias("violations"),
+            )
+            for (table, column, rule), name in rules.items()
+        ]
+    )
+    return totals.select(F.inline(stacked))
+
+
 def _is_integer_column(name: str) -> bool:
     return name.endswith("Id") or name in ("lap", "milliseconds")
 
@@ -97,41 +114,21 @@ def historical_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for table, raw in tables.items():
-        counts: dict[tuple[str, str], Column] = {}
-        for name in raw.columns:
-            value = clean_text(F.col(name))
-            counts[(name, "not_null")] = F.count_if(value.isNull())
-        for name in raw.columns:
-            if _is_integer_column(name):
-                value = clean_text(F.col(name))
-                bad = value.isNotNull() & value.try_cast("bigint").isNull()
-                counts[(name, "integer")] = F.count_if(bad)
-        parts.append(_rule_rows(table, counts, raw))
-        keys = KEYS[table]
-        key_values = raw.select(*[clean_text(F.col(k)).alias(k) for k in keys])
-        parts.append(
-            _extra_rows(key_values, keys).select(
-                F.lit(table).alias("table_name"),
-                F.lit("+".join(keys)).alias("column_name"),
-                F.lit("unique").alias("rule"),
-                "violations",
-            )
-        )
-    typed_tables = {name: typed(df, name) for name, df in tables.items()}
-    for table, column, master, key in FOREIGN_KEYS:
-        if table not in typed_tables or master not in typed_tables:
-            continue
-        child = typed_tables[table].select(F.col(column).alias("k")).where(F.col("k").isNotNull())
-        known = typed_tables[master].select(F.col(key).alias("k"))
-        orphans = child.join(known, "k", "left_anti")
-        parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit("foreign_key").alias("rule"),
-                "violations",
-            )
-        )
+        values = raw.select(*[clean_text(F.col(c)).alias(c) for c in raw.columns])
+        counts = {(table, c, "not_null"): F.count_if(F.col(c).isNull()) for c in raw.columns}
+        for c in filter(_is_integer_column, raw.columns):
+            counts[(table, c, "integer")] = F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("bigint").isNull())
+        counts[(table, "+".join(KEYS[table]), "unique")] = F.count(F.lit(1)) - 1
+        # Counted per key first, so that one scan serves all three rules.
+        per_key = values.groupBy(*KEYS[table]).agg(*[count.alias(f"_v{i}") for i, count in enumerate(counts.values())])
+        parts.append(_violations(per_key, {rule: f"_v{i}" for i, rule in enumerate(counts)}))
+    references = {
+        (table, column, "foreign_key"): f"_refs{i}"
+        for i, (table, column, master, _) in enumerate(FOREIGN_KEYS)
+        if table in tables and master in tables
+    }
+    if references:
+        parts.append(_violations(missing_ids(tables), references))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -178,9 +175,10 @@ def check_quality(df: DataFrame, rules: list[tuple], table_name: str = "table")
         elif kind == "foreign_key":
             _, name, other, other_name = rule
             child = df.select(F.col(name).alias("k")).where(F.col("k").isNotNull())
-            orphans = child.join(other.select(F.col(other_name).alias("k")), "k", "left_anti")
+            per_id = child.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+            orphans = per_id.join(other.select(F.col(other_name).alias("k")), "k", "left_anti")
             parts.append(
-                orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+                orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
                     F.lit(table_name).alias("table_name"),
                     F.lit(name).alias("column_name"),
                     F.lit("foreign_key").alias("rule"),
