@@ -308,6 +308,52 @@ def results_enriched(
     )
 
 
+def standings_after_each_race(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Championship standings of drivers and teams as they stood after every race.
+
+    Races of a year follow each other by round, date and id; those without
+    results are left out.  Whoever misses a race keeps place and points.  A total
+    holds from its own race until the competitor's next one and is repeated for
+    the races between, so nothing is paired but a competitor and a year's races.
+    """
+    res = typed(results, "results").select("raceId", "driverId", "constructorId", "points", "positionOrder")
+    joined = res.join(typed(races, "races").select("raceId", "year", "round", "date"), "raceId")
+    competitors = F.array(
+        *[
+            F.struct(F.lit(kind).alias("kind"), F.col(column).alias("competitor_id"))
+            for kind, column in (("driver", "driverId"), ("constructor", "constructorId"))
+        ]
+    )
+    per_race = joined.select("*", F.inline(competitors)).groupBy("year", "raceId", "kind", "competitor_id").agg(
+        F.sum("points").alias("points"), F.count_if(F.col("positionOrder") == 1).alias("wins")
+    )
+    in_order = Window.partitionBy("year").orderBy(F.asc_nulls_last("round"), F.asc_nulls_last("date"), "raceId")
+    calendar = (
+        joined.groupBy("year", "raceId")
+        .agg(F.min("round").alias("round"), F.min("date").alias("date"))
+        .select("year", "raceId", F.row_number().over(in_order).alias("place"), F.count("*").over(Window.partitionBy("year")).alias("races"))
+    )
+    season = Window.partitionBy("year", "kind", "competitor_id").orderBy("place")
+    so_far = season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = calendar.select(F.col("year").alias("_year"), F.col("raceId").alias("_race"), "place", "races")
+    same_race = F.col("year").eqNullSafe(F.col("_year")) & (F.col("raceId") == F.col("_race"))
+    totals = per_race.join(own, same_race).select(
+        "year",
+        "kind",
+        "competitor_id",
+        F.sum("points").over(so_far).alias("points"),
+        F.sum("wins").over(so_far).alias("wins"),
+        F.col("place").alias("first"),
+        F.coalesce(F.lead("place").over(season) - 1, "races").cast("int").alias("last"),
+    )
+    totals = totals.withColumn("place", F.explode(F.sequence("first", "last")))
+    later = calendar.select("raceId", F.col("year").alias("_year"), F.col("place").alias("_place"))
+    ranked = Window.partitionBy("year", "raceId", "kind").orderBy(F.desc_nulls_last("points"))
+    return totals.join(later, F.col("year").eqNullSafe(F.col("_year")) & (F.col("place") == F.col("_place"))).select(
+        "raceId", "kind", "competitor_id", "year", "points", "wins", F.dense_rank().over(ranked).alias("standing")
+    )
+
+
 def missing_ids(tables: dict[str, DataFrame]) -> DataFrame:
     """Ids that rows refer to but that their master table lacks.
 
@@ -400,6 +446,31 @@ SELECT year, constructorId, points,
 FROM per
 """
 
+STANDINGS_AFTER_EACH_RACE_SQL = f"""
+WITH res AS ({TYPED_SQL['results']}), rac AS ({TYPED_SQL['races']}),
+joined AS (SELECT res.*, rac.year, rac.round, rac.date FROM res JOIN rac ON rac.raceId = res.raceId),
+calendar AS (
+  SELECT year, raceId, ROW_NUMBER() OVER (
+    PARTITION BY year ORDER BY MIN(round) NULLS LAST, MIN(date) NULLS LAST, raceId) AS place
+  FROM joined GROUP BY year, raceId
+),
+entries AS (
+  SELECT year, raceId, 'driver' AS kind, driverId AS competitor_id, points, positionOrder FROM joined
+  UNION ALL
+  SELECT year, raceId, 'constructor', constructorId, points, positionOrder FROM joined
+),
+totals AS (
+  SELECT shown.raceId, e.kind, e.competitor_id, shown.year, SUM(e.points) AS points,
+         COUNT(*) FILTER (WHERE e.positionOrder = 1) AS wins
+  FROM entries e
+  JOIN calendar own ON own.raceId = e.raceId AND own.year IS NOT DISTINCT FROM e.year
+  JOIN calendar shown ON shown.year IS NOT DISTINCT FROM own.year AND shown.place >= own.place
+  GROUP BY ALL
+)
+SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY year, raceId, kind ORDER BY points DESC NULLS LAST) AS INTEGER) AS standing
+FROM totals
+"""
+
 LAP_TIMES_DEDUP_SQL = f"""
 SELECT DISTINCT raceId, driverId, lap, position, time, milliseconds FROM ({TYPED_SQL['lap_times']})
 """

@@ -32,6 +32,10 @@ def season_constructor_points(spark: SparkSession, lake_dir: str) -> DataFrame:
     return history.season_constructor_points(_t(spark, lake_dir, "results"), _t(spark, lake_dir, "races"))
 
 
+def standings_after_each_race(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return history.standings_after_each_race(_t(spark, lake_dir, "results"), _t(spark, lake_dir, "races"))
+
+
 def fastest_lap_per_race(spark: SparkSession, lake_dir: str) -> DataFrame:
     return history.fastest_lap_per_race(_t(spark, lake_dir, "lap_times"))
 

@@ -15,6 +15,7 @@ PAIRS = [
     (jobs.race_winners, H.RACE_WINNERS_SQL),
     (jobs.season_driver_points, H.SEASON_DRIVER_POINTS_SQL),
     (jobs.season_constructor_points, H.SEASON_CONSTRUCTOR_POINTS_SQL),
+    (jobs.standings_after_each_race, H.STANDINGS_AFTER_EACH_RACE_SQL),
     (jobs.lap_times_dedup, H.LAP_TIMES_DEDUP_SQL),
     (jobs.fastest_lap_per_race, H.FASTEST_LAP_PER_RACE_SQL),
     (jobs.pit_stop_summary, H.PIT_STOP_SUMMARY_SQL),
