@@ -27,27 +27,43 @@ def sentences(text: str | None) -> list[str]:
     return [part for a, b in zip([0, *ends], [*ends, len(text)]) if (part := text[a:b])]
 
 
-def window_hashes(text: str | None, run: int, least_words: int) -> np.ndarray:
-    """A hash for each window of ``run`` sentences, zero where it has too few words."""
+def word_count(words: list[str]) -> int:
+    """Number of words; where few spaces part them, every ten characters count as one."""
+    return max(len(words), sum(map(len, words)) // 10)
+
+
+def window_places(sizes: list[int], run: int, least_words: int, long_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First sentence of each window and the one after its last, for sentences of these sizes."""
+    total, found = np.cumsum([0, *sizes]), []
+    for length in range(1, min(run, len(sizes)) + 1):
+        words = total[length:] - total[:-length]
+        starts = np.flatnonzero(words >= (least_words if length == run else long_words))
+        found.append((starts, starts + length))
+    starts, ends = (np.concatenate(parts) for parts in zip((np.zeros(0, np.int64),) * 2, *found))
+    return starts, ends
+
+
+def windows_of(text: str | None, run: int, least_words: int, long_words: int) -> tuple[np.ndarray, ...]:
+    """First sentence, number of sentences and hash of each window of a text."""
     words = [part.split() for part in sentences(text)]
-    if len(words) < run:
-        return np.zeros(0, np.int64)
     hashes = np.array([xxhash.xxh64_intdigest(" ".join(w).encode("utf-8", "surrogatepass")) for w in words], np.uint64)
-    counts = np.cumsum([0, *map(len, words)])
-    windows = np.zeros(len(words) - run + 1, np.uint64)
-    for i in range(run):
-        windows = windows * STEP + hashes[i : len(words) - run + 1 + i]
-    windows[counts[run:] - counts[:-run] < least_words] = 0
-    return windows.view(np.int64)
+    starts, ends = window_places([word_count(w) for w in words], run, least_words, long_words)
+    lengths = ends - starts
+    windows = np.zeros(len(starts), np.uint64)
+    for i in range(lengths.max(initial=0)):
+        longer = np.flatnonzero(lengths > i)
+        windows[longer] = windows[longer] * STEP + hashes[starts[longer] + i]
+    return starts.astype(np.int32), lengths.astype(np.int32), windows.view(np.int64)
 
 
 def remove_repeated_spans(
-    df: DataFrame, key: str = "doc_id", text: str = "text", run: int = 3, least_words: int = 15
+    df: DataFrame, key: str = "doc_id", text: str = "text", run: int = 3, least_words: int = 15, long_words: int = 50
 ) -> DataFrame:
     """The key, the text that is left, and how many of the sentences went.
 
     ``run`` sentences make a window; windows of fewer than ``least_words`` words
-    are too common to tell anything and are left alone.  The first window is
+    are too common to tell anything and are left alone.  Fewer sentences make one
+    too if they have ``long_words`` words.  The first window is
     that of the smallest key, and within a document the earliest.  Rows equal in
     key and text count as one document.  Missing texts come back empty.
 
@@ -58,24 +74,23 @@ def remove_repeated_spans(
         F.col(key),
         F.coalesce(text, F.lit("")).alias("text"),
     ).withColumns({"_row": F.xxhash64(key, "text"), "_check": F.xxhash64("text", key, F.lit("check"))})
-    make = lambda: lambda value: (window_hashes(value, run, least_words),)
-    windows = (
-        add_from_text(docs, "text", "windows array<bigint>", make, keep=[key, "_row", "_check"])
-        .select(F.col(key).alias("_key"), "_row", "_check", F.posexplode("windows").alias("at", "window"))
-        .where("window != 0")
+    make = lambda: lambda value: windows_of(value, run, least_words, long_words)
+    fields = "at array<int>, length array<int>, window array<bigint>"
+    windows = add_from_text(docs, "text", fields, make, keep=[key, "_row", "_check"]).select(
+        F.col(key).alias("_key"), "_row", "_check", F.inline(F.arrays_zip("at", "length", "window"))
     )
     place = F.struct("_key", "_row", "_check", "at")
     repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
     later = windows.join(repeated.select("window", "first"), "window").where(~place.eqNullSafe(F.col("first")))
-    covered = later.groupBy("_row", "_check").agg(F.sort_array(F.collect_set("at")).alias("starts"))
+    covered = later.groupBy("_row", "_check").agg(F.collect_set(F.struct("at", "length")).alias("windows"))
 
     @F.udf("text string, sentences int, removed int", useArrow=True)
-    def cut(value: str, starts: list[int] | None):
+    def cut(value: str, windows: list | None):
         parts = sentences(value)
-        gone = {at + i for at in (() if starts is None else starts) for i in range(run)}
+        gone = {at + i for at, length in (() if windows is None else windows) for i in range(length)}
         return "".join(p for i, p in enumerate(parts) if i not in gone), len(parts), len(gone)
 
-    joined = docs.join(covered, ["_row", "_check"], "left").select(key, cut("text", "starts").alias("_cut"))
+    joined = docs.join(covered, ["_row", "_check"], "left").select(key, cut("text", "windows").alias("_cut"))
     return joined.select(
         key,
         F.col("_cut.sentences").alias("n_sentences"),

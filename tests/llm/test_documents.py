@@ -165,6 +165,15 @@ def test_repeated_sentence_runs_stay_once(docs, nothing):
     assert spans.remove_repeated_spans(nothing).count() == 0
 
 
+def test_repeats_of_few_long_sentences_are_found(spark):
+    endless, two = prose(70).replace(".", ""), f"{prose(60).replace('.', '')}. Then it ends."
+    unspaced = "".join(chr(0x4E00 + int(c)) for c in DRAW.integers(0, 5000, 600))
+    texts = [endless, endless, two, f"Before it. {two}", unspaced, unspaced]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    left = {r["doc_id"]: r["text"] for r in spans.remove_repeated_spans(df).collect()}
+    assert [left[i] for i in range(6)] == [endless, "", two, "Before it. ", unspaced, ""]
+
+
 def test_leaks_are_found_whole(spark, docs, nothing):
     item = prose(30)
     with_leak = docs.union(spark.createDataFrame([(20, f"{prose(300)} {item} {prose(99)}", "kept")], SCHEMA))
