@@ -34,13 +34,18 @@ def word_count(words: list[str]) -> int:
 
 def window_places(sizes: list[int], run: int, least_words: int, long_words: int) -> tuple[np.ndarray, np.ndarray]:
     """First sentence of each window and the one after its last, for sentences of these sizes."""
-    total, found = np.cumsum([0, *sizes]), []
-    for length in range(1, min(run, len(sizes)) + 1):
-        words = total[length:] - total[:-length]
-        starts = np.flatnonzero(words >= (least_words if length == run else long_words))
-        found.append((starts, starts + length))
-    starts, ends = (np.concatenate(parts) for parts in zip((np.zeros(0, np.int64),) * 2, *found))
-    return starts, ends
+    total, count = np.cumsum([0, *sizes]), len(sizes)
+    places = np.arange(count + 1)
+    # The shortest windows from each sentence on and up to each: together they
+    # cover every sentence of a passage that is large enough for a window.
+    ends = np.maximum(places + run, np.searchsorted(total, total + least_words))
+    starts = np.minimum(places - run, np.searchsorted(total, total - least_words, side="right") - 1)
+    found = [(places[ends <= count], ends[ends <= count]), (starts[starts >= 0], places[starts >= 0])]
+    for length in range(1, min(run, count + 1)):
+        long = np.flatnonzero(total[length:] - total[:-length] >= long_words)
+        found.append((long, long + length))
+    starts, ends = (np.concatenate(parts) for parts in zip(*found))
+    return np.divmod(np.unique(starts * (count + 1) + ends), count + 1)
 
 
 def windows_of(text: str | None, run: int, least_words: int, long_words: int) -> tuple[np.ndarray, ...]:
@@ -61,9 +66,9 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """The key, the text that is left, and how many of the sentences went.
 
-    ``run`` sentences make a window; windows of fewer than ``least_words`` words
-    are too common to tell anything and are left alone.  Fewer sentences make one
-    too if they have ``long_words`` words.  The first window is
+    ``run`` sentences make a window, or as many more as it takes to reach
+    ``least_words`` words, since shorter windows are too common to tell anything.
+    Fewer sentences make one too if they have ``long_words`` words.  The first window is
     that of the smallest key, and within a document the earliest.  Rows equal in
     key and text count as one document.  Missing texts come back empty.
 

@@ -174,6 +174,22 @@ def test_repeats_of_few_long_sentences_are_found(spark):
     assert [left[i] for i in range(6)] == [endless, "", two, "Before it. ", unspaced, ""]
 
 
+def test_repeats_of_short_lines_are_found(spark):
+    lines = "".join(f"{prose(4)}\n" for _ in range(20)) + "end\n"
+    df = spark.createDataFrame([(1, lines), (2, f"Other\n{lines}Last")], "doc_id bigint, text string")
+    left = {r["doc_id"]: r["text"] for r in spans.remove_repeated_spans(df).collect()}
+    assert left == {1: lines, 2: "Other\nLast"}
+
+
+def test_windows_cover_every_large_enough_passage():
+    for _ in range(300):
+        sizes = DRAW.integers(0, 9, DRAW.integers(0, 12)).tolist()
+        starts, ends = spans.window_places(sizes, 3, 15, 50)
+        covered = {i for a, b in zip(starts, ends) for i in range(a, b)}
+        assert covered == (set(range(len(sizes))) if len(sizes) >= 3 and sum(sizes) >= 15 else set())
+        assert all(b - a >= 3 and sum(sizes[a:b]) >= 15 for a, b in zip(starts, ends))
+
+
 def test_leaks_are_found_whole(spark, docs, nothing):
     item = prose(30)
     with_leak = docs.union(spark.createDataFrame([(20, f"{prose(300)} {item} {prose(99)}", "kept")], SCHEMA))
