@@ -6,7 +6,8 @@ masked pseudo-log-likelihood, is low for text unlike the corpus.
 
 Words fall into classes, one for each of the most frequent and shared ones for
 the rest.  The network predicts the class, and word counts over the whole corpus
-give the probability of a word in its class.  The network learns from a share of
+give the probability of every word in its class.  Tasks hold the counts of the
+most frequent words; those of all others stay in a table that is joined.  The network learns from a share of
 the places of every document: tasks train copies of it on their documents, and
 the average of the copies, weighted by places seen, starts the next turn.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.classifier import word_hashes
 from paddock.llm.rows import add_from_text
-from paddock.session import stored
+from paddock.session import materialize, stored
 
 OWN_CLASS, SHARED_CLASSES = 128, 64
 CLASSES = OWN_CLASS + SHARED_CLASSES
@@ -39,24 +40,35 @@ def words_of(text: str | None) -> np.ndarray:
 
 
 @dataclass
-class Vocabulary:
+class FrequentWords:
     """Frequent words by hash, and probabilities of words within their classes."""
 
     words: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
-    log_rare: np.ndarray
+    log_totals: np.ndarray
+
+    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Class of each word, the logarithm of its share of the class, and whether it is frequent.
 
-    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each word and the logarithm of its share of the class."""
+        For any other word it is the share of a word that occurs once.
+        """
         classes = (OWN_CLASS + words % np.uint64(SHARED_CLASSES)).astype(np.int64)
-        shares = self.log_rare[classes - OWN_CLASS]
+        shares, known = -self.log_totals[classes - OWN_CLASS], np.zeros(len(words), bool)
         if len(self.words):
             at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
             known = self.words[at] == words
             classes = np.where(known, self.classes[at], classes)
             shares = np.where(known, self.log_shares[at], shares)
-        return classes, shares
+        return classes, shares, known
+
+
+@dataclass
+class Vocabulary:
+    """What tasks need to know of frequent words, and ``word`` and ``times`` of all words."""
+
+    frequent: FrequentWords
+    counts: DataFrame
 
 
 def count_words(df: DataFrame, text: str) -> DataFrame:
@@ -73,27 +85,24 @@ def count_words(df: DataFrame, text: str) -> DataFrame:
 
 
 def build_vocabulary(df: DataFrame, text: str = "text", most_words: int = 20_000) -> Vocabulary:
-    """Count all words; the ``most_words`` most frequent get a probability of their own."""
+    """Count all words; the ``most_words`` most frequent are looked up without a join."""
     counts = stored(count_words(df, text))
     top = counts.orderBy(F.desc("times"), "word").limit(most_words)
     listed = top.toArrow().to_pydict()
     words, times = np.array(listed["word"], np.int64).view(np.uint64), np.array(listed["times"], float)
     group = (F.col("word").bitwiseAND(F.lit(SHARED_CLASSES - 1))).alias("group")
-    per_class = counts.groupBy(group).agg(F.sum("times"), F.count(F.lit(1))).collect()
+    per_class = counts.groupBy(group).agg(F.sum("times")).collect()
     shared = (OWN_CLASS + words % np.uint64(SHARED_CLASSES)).astype(np.int64)
     classes = np.where(np.arange(len(words)) < OWN_CLASS, np.arange(len(words)), shared)
-    tokens, kinds = np.full(SHARED_CLASSES, 1.0), np.full(SHARED_CLASSES, 1.0)
-    for number, total, distinct in per_class:
-        tokens[number] += total
-        kinds[number] += distinct
-    # What is left of a shared class without its frequent words; one unseen word is added.
-    rare_tokens = tokens - np.bincount(shared - OWN_CLASS, times, SHARED_CLASSES)
-    rare_kinds = kinds - np.bincount(shared - OWN_CLASS, minlength=SHARED_CLASSES)
+    # One unseen word is added to each class.
+    in_class = np.full(SHARED_CLASSES, 1.0)
+    for number, total in per_class:
+        in_class[number] += total
     own = np.arange(len(words)) < OWN_CLASS
-    in_class = tokens - np.bincount(shared[own] - OWN_CLASS, times[own], SHARED_CLASSES)
+    in_class -= np.bincount(shared[own] - OWN_CLASS, times[own], SHARED_CLASSES)
     log_shares = np.where(own, 0.0, np.log(times / in_class[shared - OWN_CLASS]))
     order = np.argsort(words)
-    return Vocabulary(words[order], classes[order], log_shares[order], np.log(rare_tokens / rare_kinds / in_class))
+    return Vocabulary(FrequentWords(words[order], classes[order], log_shares[order], np.log(in_class)), counts)
 
 
 def contexts(classes: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -140,7 +149,7 @@ def train(
 ) -> Network:
     """Train on ``masked`` of the places of every document, other places each turn."""
     context = df.sparkSession.sparkContext
-    words, network = context.broadcast(vocabulary), Network()
+    words, network = context.broadcast(vocabulary.frequent), Network()
     for turn in range(turns):
         start = context.broadcast(network.weights)
 
@@ -148,7 +157,7 @@ def train(
             own, seen, waiting = Network(start.value.copy()), 0, []
             for batch in batches:
                 for value in batch.column(0):
-                    classes, _ = words.value.look_up(words_of(value.as_py()))
+                    classes, *_ = words.value.look_up(words_of(value.as_py()))
                     chosen = np.random.default_rng([turn, len(classes)]).random(len(classes)) < masked
                     places = np.flatnonzero(chosen)
                     waiting.append((contexts(classes, places), classes[places]))
@@ -177,15 +186,23 @@ def _learn_all(network: Network, waiting: list, step_places: int) -> int:
     return len(targets)
 
 
-def log_likelihood(text: str | None, vocabulary: Vocabulary, network: Network, chunk: int = 4096) -> tuple[int, float]:
-    """Number of words and the sum of the logarithms of their probabilities."""
-    classes, shares = vocabulary.look_up(words_of(text))
+def log_likelihood(
+    text: str | None, frequent: FrequentWords, network: Network, chunk: int = 4096
+) -> tuple[int, float, np.ndarray, np.ndarray]:
+    """Number of words and the sum of the logarithms of their probabilities.
+
+    Words that are not frequent count as if they occurred once in the corpus;
+    they and their numbers in the text follow.
+    """
+    words = words_of(text)
+    classes, shares, known = frequent.look_up(words)
     total = float(shares.sum())
     for at in range(0, len(classes), chunk):
         places = np.arange(at, min(at + chunk, len(classes)))
         _, logs = network.predict(contexts(classes, places))
         total += float(logs[np.arange(len(places)), classes[places]].sum(dtype=np.float64))
-    return len(classes), total
+    others, times = np.unique(words[~known], return_counts=True)
+    return len(classes), total, others.view(np.int64), times.astype(np.int32)
 
 
 def score_documents(
@@ -195,16 +212,23 @@ def score_documents(
 
     A text without words has the sum zero and no mean.
     """
-    shared = df.sparkSession.sparkContext.broadcast((vocabulary, network.weights))
+    shared = df.sparkSession.sparkContext.broadcast((vocabulary.frequent, network.weights))
 
     def make():
-        words, weights = shared.value
+        frequent, weights = shared.value
         own = Network(weights)
-
-        def score(value: str | None) -> tuple:
-            count, total = log_likelihood(value, words, own)
-            return count, total, total / count if count else None
-
-        return score
-
-    return add_from_text(df, text, "n_tokens bigint, log_likelihood double, per_token double", make, keep)
+        return lambda value: log_likelihood(value, frequent, own)
+
+    fields = "n_tokens bigint, log_likelihood double, _words array<bigint>, _times array<int>"
+    scored = add_from_text(df, text, fields, make, keep).withColumn("_row", F.monotonically_increasing_id())
+    # Stored, so that rows keep their numbers.
+    scored = materialize(scored, "likelihoods")
+    others = scored.select("_row", F.inline(F.arrays_zip(F.col("_words").alias("word"), F.col("_times").alias("here"))))
+    missing = others.join(vocabulary.counts, "word").groupBy("_row").agg(F.sum(F.col("here") * F.log("times")).alias("_missing"))
+    total = F.col("log_likelihood") + F.coalesce("_missing", F.lit(0.0))
+    return (
+        scored.join(missing, "_row", "left")
+        .withColumn("log_likelihood", total)
+        .withColumn("per_token", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+        .drop("_row", "_words", "_times", "_missing")
+    )

@@ -256,6 +256,17 @@ def test_language_model_beats_word_counts(spark):
     assert [(r["n_tokens"], r["log_likelihood"], r["per_token"]) for r in rows if r["doc_id"] == 999] == [(0, 0.0, None)]
 
 
+def test_every_word_keeps_its_own_count(spark):
+    texts = [" ".join(f"w{int(w)}" for w in DRAW.zipf(1.3, 400) % 900) for _ in range(20)]
+    df = spark.createDataFrame([*enumerate(texts), (999, None)], "doc_id bigint, text string")
+    scores = []
+    for most_words in (language_model.OWN_CLASS, 20_000):
+        vocabulary = language_model.build_vocabulary(df, most_words=most_words)
+        rows = language_model.score_documents(df, vocabulary, language_model.Network(), keep=["doc_id"]).collect()
+        scores.append([r["log_likelihood"] for r in sorted(rows)])
+    assert len(scores[0]) == 21 and np.allclose(*scores)
+
+
 def test_classifier_without_rows():
     assert fit(Rows.of([]), np.zeros(0)).score("any text") == 0.5
     assert len(features(None)) == 0
