@@ -7,8 +7,8 @@ masked pseudo-log-likelihood, is low for text unlike the corpus.
 Words fall into classes, one for each of the most frequent and shared ones for
 the rest.  The network predicts the class, and word counts over the whole corpus
 give the probability of every word in its class.  Tasks hold the counts of the
-most frequent words; those of all others stay in a table that is joined.  The network learns from a share of
-the places of every document: tasks train copies of it on their documents, and
+most frequent words; those of all others stay in a table that is joined.  The network learns from every
+place of every document, in turns: tasks train copies of it on their documents, and
 the average of the copies, weighted by places seen, starts the next turn.
 """
 
@@ -122,32 +122,52 @@ class Network:
         self.inputs, self.outputs, self.bias = [p.reshape(s) for p, s in zip(parts, SHAPES)]
         self.squares = np.full(len(self.weights), 1e-6, np.float32)
 
-    def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and the logarithms of all classes' probabilities."""
+    def scores(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hidden values and the scores of all classes, the highest of a place zero."""
         hidden = np.tanh(sum(self.inputs[j][around[:, j]] for j in range(len(OFFSETS))))
-        scores = hidden @ self.outputs + self.bias
+        scores = hidden @ self.outputs
+        scores += self.bias
         scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        return hidden, scores
+
+    def log_chances(self, around: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Logarithms of the probabilities of the classes that are in the places."""
+        _, scores = self.scores(around)
+        own = scores[np.arange(len(targets)), targets]
+        return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
     def learn(self, around: np.ndarray, targets: np.ndarray, speed: float = 0.05) -> None:
         """One step of gradient descent (Adagrad) on the cross-entropy."""
-        hidden, logs = self.predict(around)
-        off = np.exp(logs)
-        off[np.arange(len(targets)), targets] -= 1
-        off /= len(targets)
+        hidden, off = self.scores(around)
+        np.exp(off, out=off)
+        off /= off.sum(axis=1, keepdims=True) * np.float32(len(targets))
+        off[np.arange(len(targets)), targets] -= np.float32(1 / len(targets))
         back = (off @ self.outputs.T) * (1 - hidden**2)
-        inputs = np.zeros(SHAPES[0], np.float32)
-        for j in range(len(OFFSETS)):
-            np.add.at(inputs[j], around[:, j], back)
+        # Places with the same class at an offset stand together and are added up.
+        inputs = np.zeros((len(OFFSETS) * (CLASSES + 1), HIDDEN), np.float32)
+        cells = (around + np.arange(len(OFFSETS)) * (CLASSES + 1)).astype(np.uint16).ravel()
+        order = np.argsort(cells, kind="stable")
+        cells = cells[order]
+        starts = np.flatnonzero(np.diff(cells, prepend=cells[0] + 1))
+        inputs[cells[starts]] = np.add.reduceat(back[order // len(OFFSETS)], starts, axis=0)
         slope = np.concatenate([inputs.ravel(), (hidden.T @ off).ravel(), off.sum(axis=0)])
         self.squares += slope**2
         self.weights -= speed * slope / np.sqrt(self.squares)
 
 
+def places_of_turn(count: int, turn: int, masked: float) -> np.ndarray:
+    """Every so many places of a text, others each turn until all have been taken."""
+    step = max(1, round(1 / masked))
+    return np.arange(turn % step, count, step)
+
+
 def train(
-    df: DataFrame, vocabulary: Vocabulary, text: str = "text", turns: int = 2, masked: float = 0.1, step_places: int = 512
+    df: DataFrame, vocabulary: Vocabulary, text: str = "text", turns: int = 2, masked: float = 0.5, step_places: int = 512
 ) -> Network:
-    """Train on ``masked`` of the places of every document, other places each turn."""
+    """Train on ``masked`` of the places of every document, other places each turn.
+
+    By default every place is learned from once.
+    """
     context = df.sparkSession.sparkContext
     words, network = context.broadcast(vocabulary.frequent), Network()
     for turn in range(turns):
@@ -158,8 +178,7 @@ def train(
             for batch in batches:
                 for value in batch.column(0):
                     classes, *_ = words.value.look_up(words_of(value.as_py()))
-                    chosen = np.random.default_rng([turn, len(classes)]).random(len(classes)) < masked
-                    places = np.flatnonzero(chosen)
+                    places = places_of_turn(len(classes), turn, masked)
                     waiting.append((contexts(classes, places), classes[places]))
                     if sum(len(t) for _, t in waiting[-64:]) >= step_places or len(waiting) >= 64:
                         seen += _learn_all(own, waiting, step_places)
@@ -199,8 +218,7 @@ def log_likelihood(
     total = float(shares.sum())
     for at in range(0, len(classes), chunk):
         places = np.arange(at, min(at + chunk, len(classes)))
-        _, logs = network.predict(contexts(classes, places))
-        total += float(logs[np.arange(len(places)), classes[places]].sum(dtype=np.float64))
+        total += float(network.log_chances(contexts(classes, places), classes[places]).sum(dtype=np.float64))
     others, times = np.unique(words[~known], return_counts=True)
     return len(classes), total, others.view(np.int64), times.astype(np.int32)
 

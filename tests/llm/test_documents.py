@@ -4,6 +4,7 @@ The odd rows are missing, empty, repeated and very long texts, missing ids and a
 column named like one that the operators add."""
 
 import hashlib
+import inspect
 import itertools
 import re
 
@@ -267,6 +268,13 @@ def test_every_word_keeps_its_own_count(spark):
     assert len(scores[0]) == 21 and np.allclose(*scores)
 
 
+def test_language_model_learns_from_every_place():
+    settings = {n: p.default for n, p in inspect.signature(language_model.train).parameters.items()}
+    for count in (0, 1, 2, 101):
+        places = [language_model.places_of_turn(count, turn, settings["masked"]) for turn in range(settings["turns"])]
+        assert sorted(np.concatenate(places)) == list(range(count))
+
+
 def test_classifier_without_rows():
     assert fit(Rows.of([]), np.zeros(0)).score("any text") == 0.5
     assert len(features(None)) == 0
