@@ -1,7 +1,8 @@
 """SimHash fingerprints of documents and search within a Hamming radius.
 
-A text is cut into short phrases.  Every phrase is hashed to as many bits as
-the fingerprint has and votes on each of them, as many times as it occurs.  Documents that share much text get fingerprints that differ in few bits.  All
+Every word of a text is taken together with the next one.  Each such pair is
+hashed to as many bits as the fingerprint has and votes on each of them, as many
+times as it occurs.  Documents that share much text get fingerprints that differ in few bits.  All
 of it is built-in SQL functions, and no row leaves its task.
 """
 
@@ -16,19 +17,18 @@ from pyspark.sql import functions as F
 # the likeness of two documents is off by about 0.03, with 64 by twice as much.
 WORD_BITS = 64
 WORDS = 4
-# A phrase ends at white space after one of these characters: every three words
-# or so in most languages written with Latin letters.  The text itself decides,
-# so an edit changes the phrase it touches and no other.
-PHRASE_END = r"(?<=[cfilorux.!$])\s+"
+# White space parts words.  In scripts written without it (Thai, Lao, Burmese,
+# Khmer, Japanese, Chinese) each character counts as a word.
+WORD_END = r"\s+|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}])"
 # Eight counters of eight bits share one bigint.  The highest must not reach the
 # sign bit, so a round has this many votes.
 LANES = 0x0101010101010101
 VOTES_PER_ROUND = 127
 
 
-def _phrase_hashes(text: Column) -> Column:
-    """Hashes of the phrases of a text, in order."""
-    return F.transform(F.split(F.coalesce(text, F.lit("")), PHRASE_END), lambda p: F.xxhash64(p))
+def _pair_hashes(words: Column) -> Column:
+    """A hash for each word and the next one, in order; the last word stands alone."""
+    return F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1)))
 
 
 def _rehashed(hashes: Column, word: int) -> Column:
@@ -73,14 +73,15 @@ def add_fingerprints(df: DataFrame, text: str = "text", output: str = "fingerpri
     """Add the fingerprint of a text column as an array of bigints.
 
     Equal texts have equal fingerprints; a missing text counts as empty, and
-    an empty one has the fingerprint of one empty phrase.  Text is read whole,
+    an empty one has the fingerprint of one empty word.  Text is read whole,
     at any length.  A column named as ``output`` is replaced.
     """
     kept = [df[c] for c in df.columns if c != output]
-    hashed = _computed_once(df, _phrases=_phrase_hashes(df[text]))
-    votes = {f"_votes{i}": _count_votes(_rehashed(F.col("_phrases"), i)) for i in range(WORDS)}
+    cut = _computed_once(df, _words=F.split(F.coalesce(df[text], F.lit("")), WORD_END))
+    hashed = _computed_once(cut, _pairs=_pair_hashes(F.col("_words")))
+    votes = {f"_votes{i}": _count_votes(_rehashed(F.col("_pairs"), i)) for i in range(WORDS)}
     counted = _computed_once(hashed, **votes)
-    words = [F.expr(_MAJORITY.format(votes=name, terms="size(_phrases)")) for name in votes]
+    words = [F.expr(_MAJORITY.format(votes=name, terms="size(_pairs)")) for name in votes]
     return counted.select(*kept, F.array(*words).alias(output))
 
 

@@ -102,6 +102,16 @@ def test_fingerprints_of_equal_and_edited_texts(docs, nothing):
     assert fingerprints.add_fingerprints(nothing).count() == 0
 
 
+def test_one_changed_word_leaves_fingerprints_alike_in_any_script(spark):
+    for first, parting in ((ord("A"), " "), (0x430, " "), (0x3B1, " "), (0x4E00, "")):
+        size = 5 if parting else 1
+        words = ["".join(chr(first + int(c)) for c in DRAW.integers(0, 24, size)) for _ in range(40)]
+        edited = [*words[:20], words[0][::-1] + "x", *words[21:]]
+        df = spark.createDataFrame([(parting.join(words), parting.join(edited))], "text string, edited string")
+        both = fingerprints.add_fingerprints(fingerprints.add_fingerprints(df), "edited", "other")
+        assert both.select(fingerprints.likeness(F.col("fingerprint"), F.col("other"))).first()[0] > 0.8
+
+
 def test_near_copy_fingerprint_by_definition():
     for _, text, _ in ROWS:
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
