@@ -6,15 +6,16 @@ As in prefix-free parsing, texts are first cut into phrases at places that a
 rolling hash picks, so equal strings are cut alike wherever they stand.
 
 * The dictionary of phrases, each with the text that follows it as far as a
-  string from its last start reaches, is put in order by hash.  Phrases that meet
+  string from its last start reaches, is grouped by hash.  Phrases that meet
   an equal one there are repeated from every start in them.
 * Phrases whose surroundings differ, but not from the trigger on, lie at the edge
-  of a repeated string.  Only for them are single starts put in order, one
+  of a repeated string.  Only for them are single starts grouped, one
   occurrence for each distinct phrase.
-* Neighbours in either order are equal strings.  Since only equality up to 400
-  bytes counts, hashes of 64 bits stand in for alphabetical ranks.
+* Groups by 64-bit hash take the place of suffix arrays of the dictionary and the
+  parse.  Only whether strings of 400 bytes are equal counts, not their order, and
+  groups need no sorting of the whole corpus.
 
-Highly repetitive text has few distinct phrases, so little is left to order.
+Highly repetitive text has few distinct phrases, so little is left to group.
 """
 
 from __future__ import annotations
