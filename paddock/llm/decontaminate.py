@@ -57,8 +57,9 @@ def overlap(part: np.ndarray, passage: np.ndarray) -> float:
 class ItemIndex:
     """Inverted index of a bounded number of items, scores relative to a perfect match."""
 
-    def __init__(self, ids: list[int], texts: list[str], k1: float = 1.2, b: float = 0.75):
-        kept = sorted((len(w), i, t, w) for i, t in zip(ids, texts) if len(w := hashed_words(t)))
+    def __init__(self, ids: list[int | None], texts: list[str], k1: float = 1.2, b: float = 0.75):
+        kept = [(len(w), i, t, w) for i, t in zip(ids, texts) if len(w := hashed_words(t))]
+        kept.sort(key=lambda item: (item[0], item[1] is None, item[1] or 0, item[2]))
         self.ids = [i for _, i, _, _ in kept]
         self.parts = [[hashed_words(p) for p in split_item(t)] for _, _, t, _ in kept]
         lengths = np.array([n for n, *_ in kept], float)
@@ -76,7 +77,7 @@ class ItemIndex:
         starts = np.arange(0, len(kept), BLOCK_ITEMS)
         self.block_most = np.maximum.reduceat(self.impacts, starts, axis=1) if kept else impacts
 
-    def matches(self, text: str | None, least_score: float, least_overlap: float) -> dict[int, tuple]:
+    def matches(self, text: str | None, least_score: float, least_overlap: float) -> dict[int | None, tuple]:
         """Item id: best score, question overlap and answer overlap over the text's passages."""
         words, found = hashed_words(text), {}
         if not len(words) or not self.ids:
@@ -126,11 +127,12 @@ def find_leaks(
     words found.  Items are taken in blocks of ``index_items``, each an index
     that is sent to all tasks, so any number of items can be looked for.
     Answers of fewer than five words count as one run.  Texts and items without
-    words match nothing; items without an id are left out.
+    words match nothing; items without an id share
+    a null ``item_id``.
     """
     schema = docs.select(
         *keep,
-        F.lit(0).cast("bigint").alias("item_id"),
+        F.lit(None).cast("bigint").alias("item_id"),
         *[F.lit(0.0).alias(c) for c in ("score", "question_overlap", "answer_overlap")],
     ).schema
     parts = [
@@ -161,7 +163,7 @@ def remove_leaks(
 def item_indexes(items: DataFrame, item_id: str, item_text: str, index_items: int) -> Iterator[ItemIndex]:
     """Indexes of at most ``index_items`` items each; one without items if there are none."""
     listed = items.select(F.col(item_id).cast("bigint"), F.coalesce(item_text, F.lit("")))
-    rows = listed.where(F.col(item_id).isNotNull()).toLocalIterator()
+    rows = listed.toLocalIterator()
     block = list(islice(rows, index_items))
     while True:
         yield ItemIndex([r[0] for r in block], [r[1] for r in block])
