@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontaminate, language_model, mixing, near_copies, quality, sharding, spans, substrings, toxicity
+from paddock.llm import (
+    alignment,
+    decontaminate,
+    filter_audit,
+    language_model,
+    main_text,
+    mixing,
+    near_copies,
+    quality,
+    sharding,
+    spans,
+    substrings,
+    toxicity,
+)
 from paddock.session import join_path, stored
 
 SHARDS = 24
@@ -92,3 +107,29 @@ def documents_without_repeated_spans(spark: SparkSession, sf_dir: str) -> DataFr
 def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur twice."""
     return substrings.remove_repeated_strings(_table(spark, sf_dir, "documents")).drop("kept")
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    pages = _table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    return main_text.add_main_text(pages).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How two public tokenizers cut every document, and how well their tokens match.
+
+    ``tokenizers`` is the folder of their files, by default that of ``TOKENIZER_DIR``.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    aligned = alignment.align_tokens(docs, *files).drop("text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    scored = alignment.add_link_scores(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes from every language, in every order of them."""
+    counts = filter_audit.count_failures(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+    return filter_audit.audit_filters(counts)

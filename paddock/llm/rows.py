@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def add_from_text(
     df: DataFrame,
     text: str,
@@ -39,7 +47,7 @@ def add_from_text(
 
     names = schema.names
     types = [to_arrow_type(f.dataType) for f in added.fields]
-    return df.select(F.col(text).alias("_text"), *kept).mapInArrow(run, schema)
+    return df.select(F.col(text).alias(free_name(df, "_text")), *kept).mapInArrow(run, schema)
 
 
 def filter_by_text(df: DataFrame, text: str, make: Callable[[], Callable[[str | None], bool]]) -> DataFrame:
