@@ -12,7 +12,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +36,22 @@ ALIGNED = (
 )
 
 
+class Tokenizer:
+    """An encoder of texts, with the bytes of each id."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], pieces: list[bytes]):
+        self.encode, self.pieces = encode, pieces
+        self.sizes = np.array([len(piece) for piece in pieces])
+        # Every id as text, with what follows it.
+        self.names = {end: np.array([f"{i}{end}" for i in range(len(pieces))], object) for end in ",|;"}
+
+    def spells(self, ids: list[int], text: bytes) -> bool:
+        return b"".join(map(self.pieces.__getitem__, ids)) == text
+
+
 @lru_cache(maxsize=4)
-def byte_level_tokenizer(path: str) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
-    """Encoder of texts, and the bytes of each id, for a JSON file of byte-level BPE.
+def byte_level_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of a JSON file of byte-level BPE.
 
     Special tokens are left out, so their strings are plain text.  The file must
     number its merges in the order in which they apply.
@@ -59,31 +72,29 @@ def byte_level_tokenizer(path: str) -> tuple[Callable[[list[str]], list[list[int
     pieces = [b""] * (max(ranks.values()) + 1)
     for piece, i in ranks.items():
         pieces[i] = piece
-    return lambda texts: [encoding.encode_ordinary(text) for text in texts], pieces
+    return Tokenizer(lambda texts: [encoding.encode_ordinary(text) for text in texts], pieces)
 
 
 @lru_cache(maxsize=4)
-def piece_tokenizer(path: str) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
-    """Encoder of texts, and the bytes of each id, for a sentencepiece model."""
+def piece_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of a sentencepiece model."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = []
     for piece in map(model.id_to_piece, range(model.get_piece_size())):
         byte = BYTE_PIECE.fullmatch(piece)
         pieces.append(bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode())
-    return lambda texts: model.encode(texts, num_threads=1), pieces
+    return Tokenizer(lambda texts: model.encode(texts, num_threads=1), pieces)
 
 
-def common_ends(sizes_a: list[int], sizes_b: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """For each group, how many tokens of each side lie before its end."""
-    after_a = {end: i for i, end in enumerate(accumulate(sizes_a), 1)}
-    after_b = {end: i for i, end in enumerate(accumulate(sizes_b), 1)}
-    ends = sorted(after_a.keys() & after_b.keys())
-    return tuple(np.fromiter(map(after.__getitem__, ends), np.int64, len(ends)) for after in (after_a, after_b))
+def common_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each group, how many tokens of each side lie before its end.
 
-
-def group_of_each(cuts: np.ndarray) -> np.ndarray:
-    """The number of the group that each token is in."""
-    return np.repeat(np.arange(len(cuts)), np.diff(cuts, prepend=0))
+    Ends of one side are looked up in a dictionary from the other's ends to their places.
+    """
+    after_b = dict(zip(ends_b.tolist(), count(1)))
+    found = np.fromiter(map(after_b.get, ends_a.tolist(), repeat(0)), np.int64, len(ends_a))
+    shared = np.flatnonzero(found)
+    return shared + 1, found[shared]
 
 
 def links_of(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,37 +103,38 @@ def links_of(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.nda
     No two tokens of a group end together before its own end.  So each end in it, of
     either side, closes one stretch of bytes that two overlapping tokens share.
     """
-    ends = np.union1d(ends_a, ends_b)
-    return np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+    closes_a, closes_b = np.zeros((2, ends_a[-1] + 1), np.int32)
+    closes_a[ends_a] = closes_b[ends_b] = 1
+    ends = np.flatnonzero(closes_a | closes_b)
+    return closes_a.cumsum()[ends - 1], closes_b.cumsum()[ends - 1]
 
 
-def groups_text(ids_a: list[int], ids_b: list[int], cuts_a: np.ndarray, cuts_b: np.ndarray) -> str:
+def groups_text(a: Tokenizer, b: Tokenizer, ids_a: np.ndarray, ids_b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> str:
     """The groups in order, as ``a1,a2|b1;a3|b2,b3``."""
+    names_a, names_b = a.names[","][ids_a], b.names[","][ids_b]
+    names_a[cuts_a - 1] = a.names["|"][ids_a[cuts_a - 1]]
+    names_b[cuts_b - 1] = b.names[";"][ids_b[cuts_b - 1]]
+    # Before a token stand those of the other side from all groups before, and for
+    # side b also those of its own group.
+    group_a, group_b = (np.repeat(np.arange(len(cuts)), np.diff(cuts, prepend=0)) for cuts in (cuts_a, cuts_b))
     parts = np.empty(len(ids_a) + len(ids_b), object)
-    closes_a = np.zeros(len(ids_a), bool)
-    closes_b = np.zeros(len(ids_b), bool)
-    closes_a[cuts_a - 1] = closes_b[cuts_b - 1] = True
-    # The tokens of side b of all groups before stand ahead of a token of side a.
-    before_a = np.concatenate([[0], cuts_b])[group_of_each(cuts_a)]
-    before_b = cuts_a[group_of_each(cuts_b)]
-    parts[np.arange(len(ids_a)) + before_a] = [f"{i}{'|' if last else ','}" for i, last in zip(ids_a, closes_a.tolist())]
-    parts[np.arange(len(ids_b)) + before_b] = [f"{i}{';' if last else ','}" for i, last in zip(ids_b, closes_b.tolist())]
+    parts[np.arange(len(ids_a)) + np.concatenate([[0], cuts_b])[group_a]] = names_a
+    parts[np.arange(len(ids_b)) + cuts_a[group_b]] = names_b
     return "".join(parts.tolist())[:-1]
 
 
-def align(ids_a: list[int], ids_b: list[int], pieces_a: list[bytes], pieces_b: list[bytes], text: bytes) -> tuple:
-    """The values of ``ALIGNED`` for one text; all empty unless both sides spell it."""
-    parts_a, parts_b = [pieces_a[i] for i in ids_a], [pieces_b[i] for i in ids_b]
-    if not ids_a or not ids_b or b"".join(parts_a) != text or b"".join(parts_b) != text:
+def align(a: Tokenizer, b: Tokenizer, ids_a: list[int], ids_b: list[int], text: bytes) -> tuple:
+    """The values of ``ALIGNED`` for one text; all empty unless the tokens spell it."""
+    # Byte-level tokens always are the bytes of the text.
+    if not ids_a or not b.spells(ids_b, text):
         return 0, 0, 0, 0, "", [], []
-    sizes_a, sizes_b = list(map(len, parts_a)), list(map(len, parts_b))
-    cuts_a, cuts_b = common_ends(sizes_a, sizes_b)
-    at_a, at_b = links_of(np.cumsum(sizes_a), np.cumsum(sizes_b))
-    pairs, times = np.unique(np.array(ids_a)[at_a] * PAIR_BASE + np.array(ids_b)[at_b], return_counts=True)
-    return (
-        len(ids_a), len(ids_b), len(cuts_a), len(at_a),
-        groups_text(ids_a, ids_b, cuts_a, cuts_b), pairs, times.astype(np.int32),
-    )
+    ids_a, ids_b = np.array(ids_a), np.array(ids_b)
+    ends_a, ends_b = a.sizes[ids_a].cumsum(), b.sizes[ids_b].cumsum()
+    cuts_a, cuts_b = common_ends(ends_a, ends_b)
+    at_a, at_b = links_of(ends_a, ends_b)
+    pairs, times = np.unique(ids_a[at_a] * PAIR_BASE + ids_b[at_b], return_counts=True)
+    groups = groups_text(a, b, ids_a, ids_b, cuts_a, cuts_b)
+    return len(ids_a), len(ids_b), len(cuts_a), len(at_a), groups, pairs, times.astype(np.int32)
 
 
 def align_tokens(df: DataFrame, byte_level_file: str, piece_file: str, text: str = "text") -> DataFrame:
@@ -143,8 +155,7 @@ def align_tokens(df: DataFrame, byte_level_file: str, piece_file: str, text: str
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_a, pieces_a = byte_level_tokenizer(byte_level_file)
-        encode_b, pieces_b = piece_tokenizer(piece_file)
+        a, b = byte_level_tokenizer(byte_level_file), piece_tokenizer(piece_file)
         types = [pa.int64()] * 4 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_AT_ONCE):
@@ -152,8 +163,8 @@ def align_tokens(df: DataFrame, byte_level_file: str, piece_file: str, text: str
                 texts = [value or "" for value in batch.column(0).to_pylist()]
                 spaced = [f" {value}" if value else "" for value in texts]
                 rows = [
-                    align(a, b, pieces_a, pieces_b, value.encode())
-                    for a, b, value in zip(encode_a(spaced), encode_b(texts), spaced)
+                    align(a, b, ids_a, ids_b, value.encode())
+                    for ids_a, ids_b, value in zip(a.encode(spaced), b.encode(texts), spaced)
                 ]
                 arrays = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[1:], *arrays], names)
