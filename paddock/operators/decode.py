@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from paddock.functions.binary import SPARK_TYPES, base64_bytes, byte_at, read_field
 from paddock.operators.layouts import (
     BODY_SIZES,
+    CAR_RECORD_SIZES,
+    CARS,
     HEADER,
     LAP,
     LAP_PACKET_ID,
@@ -264,6 +266,22 @@ def packets_of_type(headers: DataFrame, packet_id: int) -> DataFrame:
     return headers.where(F.col("packet_id") == F.lit(packet_id))
 
 
+def _packets_with_body(
+    log: DataFrame, packet_id: int, size: int, column: str, on_error: str, session_uid: str | None = None
+) -> DataFrame:
+    """The bytes of every packet of one type that holds ``size`` bytes."""
+    if on_error == "drop":
+        # Skip other packet types before the full base64 decode; a strict
+        # decode must still look at every row.
+        log = log.where(maybe_of_type(F.col(column), packet_id))
+        if session_uid is not None:
+            log = log.where(maybe_of_session(F.col(column), packet_id, session_uid))
+    parsed = with_packet_bytes(log, column)
+    sizes = {**BODY_SIZES, packet_id: size} if on_error == "fail" else {}
+    guarded = _guard(parsed, malformed_reason(F.col(column), F.col(PACKET), sizes), on_error)
+    return guarded.where((byte_at(F.col(PACKET), 6) == F.lit(packet_id)) & (F.length(PACKET) >= size))
+
+
 def decode_body(
     log: DataFrame,
     packet_id: int,
@@ -283,28 +301,46 @@ def decode_body(
     ``with_hash`` adds ``packet_hash``, the SHA-256 of the packet bytes, which
     identifies a packet whatever its capture time or host.
     """
-    sizes = dict(BODY_SIZES)
-    sizes[packet_id] = layout.size
-    if on_error == "drop":
-        # Skip other packet types before the full base64 decode; a strict
-        # decode must still look at every row.
-        log = log.where(maybe_of_type(F.col(column), packet_id))
-        if session_uid is not None:
-            log = log.where(maybe_of_session(F.col(column), packet_id, session_uid))
-    parsed = with_packet_bytes(log, column)
-    reason = malformed_reason(F.col(column), F.col(PACKET), sizes if on_error == "fail" else {})
-    guarded = _guard(parsed, reason, on_error)
-    packet = F.col(PACKET)
-    typed = guarded.where((byte_at(packet, 6) == F.lit(packet_id)) & (F.length(packet) >= layout.size))
+    typed = _packets_with_body(log, packet_id, layout.size, column, on_error, session_uid)
     # One decoder reads header and body together; only the type byte is
     # read natively, for routing.
     body = decode_fields(typed, HEADER + layout, method if layout.fields else "native")
     if session_uid is not None:
         body = body.where(F.col("session_uid") == F.lit(session_uid))
-    identity = [F.sha2(packet, 256).alias(PACKET_HASH)] if with_hash else []
+    identity = [F.sha2(F.col(PACKET), 256).alias(PACKET_HASH)] if with_hash else []
     return body.select(*HEADER.names, *layout.names, *identity)
 
 
+def decode_cars(
+    log: DataFrame,
+    packet_id: int,
+    layout: Layout,
+    header: list[str],
+    column: str = "string",
+    on_error: str = "drop",
+    method: str = "arrow",
+) -> DataFrame:
+    """One row for each car in every packet of one type.
+
+    ``layout`` is that of the first car; the records of the others follow in the
+    same form.  Records that the packet's end cuts off and records of zero bytes
+    only are no cars.  Returns the named ``header`` fields, ``car_index`` (0 to 21)
+    and the fields of the layout.
+    """
+    size = CAR_RECORD_SIZES[packet_id]
+    typed = _packets_with_body(log, packet_id, layout.size, column, on_error)
+    records = F.transform(
+        F.sequence(F.lit(0), F.lit(CARS - 1)),
+        lambda car: F.substring(F.col(PACKET), car * size + HEADER.size + 1, F.lit(size)),
+    )
+    cars = typed.select(F.substring(PACKET, 1, HEADER.size).alias("_header"), F.posexplode(records).alias("car_index", "_record"))
+    present = cars.where((F.length("_record") == size) & (F.col("_record") != F.lit(bytes(size))))
+    # Header and record together are a packet of this car alone.
+    alone = present.select("car_index", F.concat("_header", "_record").alias(PACKET))
+    fields = Layout(layout.name, HEADER.select(header).fields + layout.fields)
+    return decode_fields(alone, fields, method).select(*header, "car_index", *layout.names)
+
+
 def decode_telemetry(
     log: DataFrame,
     layout: str | Layout = "gapped",

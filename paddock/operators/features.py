@@ -1,11 +1,10 @@
 """Gold: scaled per-sample lap features and the lap-time label.
 
 The label of a row is the largest lap-clock time seen in its session and
-lap.  It is computed as an aggregate joined back on ``(session_uid,
-current_lap_num)`` rather than as an unbounded window: the aggregate is
-pre-combined on the map side and is one row per lap, so adaptive execution
-can broadcast it when small, and split a hot lap across tasks when not;
-a window would have to hold every row of a lap in one task.
+lap.  It is computed as an aggregate joined back rather than as an unbounded
+window: the aggregate is pre-combined on the map side and is one row per lap.
+The join deals each lap out in slices, so that a lap with a large part of all
+rows is spread over several tasks; a window would hold it in one.
 """
 
 from __future__ import annotations
@@ -23,6 +22,11 @@ from paddock.functions.scalars import (
 
 LAP_KEYS = ["session_uid", "current_lap_num"]
 
+# Parts that the rows of a lap are dealt to, by the first of these columns there are.
+LAP_SLICES = 16
+SLICE = "lap_slice"
+SLICED_BY = ["frame_id", "current_lap_time_in_ms", "current_lap_time_in_sec", "lap_distance_meters"]
+
 # What has to be decoded for the labels, and for gold.
 LABEL_FIELDS = ["current_lap_num", "current_lap_time_in_ms"]
 GOLD_FIELDS = LABEL_FIELDS + [
@@ -77,10 +81,14 @@ def with_lap_time_label(silver: DataFrame, labels: DataFrame | None = None) -> D
     a partial label.  Filters on anything but session or lap must come after.
     """
     labels = lap_time_labels(silver) if labels is None else labels
-    return silver.join(labels, LAP_KEYS, "inner")
+    values = [c for c in SLICED_BY if c in silver.columns][:2]
+    sliced = silver.withColumn(SLICE, F.pmod(F.hash(*values), F.lit(LAP_SLICES)))
+    copies = labels.withColumn(SLICE, F.explode(F.sequence(F.lit(0), F.lit(LAP_SLICES - 1))))
+    return sliced.join(copies, [*LAP_KEYS, SLICE], "inner").drop(SLICE)
 
 
-def _feature_columns(track_length_m: float):
+def feature_columns(track_length_m: float = DEFAULT_TRACK_LENGTH_M):
+    """The gold columns but the label, from silver."""
     return [
         F.col("session_uid"),
         F.col("current_lap_num").cast("int").alias("current_lap_num"),
@@ -113,7 +121,7 @@ def lap_features(
     """
     labelled = with_lap_time_label(silver, labels)
     carried = [F.col(c) for c in (extra or [])]
-    return labelled.select(*_feature_columns(track_length_m), F.col("time_to_predict"), *carried)
+    return labelled.select(*feature_columns(track_length_m), F.col("time_to_predict"), *carried)
 
 
 def for_session(df: DataFrame, session_uid: str) -> DataFrame:
@@ -162,7 +170,7 @@ def session_timeline(
     labelled = with_lap_time_label(one, labels)
     carried = [F.col(c) for c in (extra or [])]
     return labelled.select(
-        *_feature_columns(track_length_m),
+        *feature_columns(track_length_m),
         session_clock(F.col("session_timestamp")).alias("overall_session_time"),
         F.col("time_to_predict"),
         *carried,

@@ -178,3 +178,15 @@ TELEMETRY_LAYOUTS = {"gapped": TELEMETRY_GAPPED, "contiguous": TELEMETRY_CONTIGU
 # Smallest packet each type needs before its body can be decoded; used to
 # classify malformed rows of a log.
 BODY_SIZES = {TELEMETRY_PACKET_ID: TELEMETRY_GAPPED.size, LAP_PACKET_ID: LAP.size}
+
+# Body packets hold a record for each of 22 cars, one after another from the end of
+# the header.  The layouts above read the first.
+CARS = 22
+CAR_RECORD_SIZES = {TELEMETRY_PACKET_ID: 60, LAP_PACKET_ID: 50}
+
+# The tyre pressures as either telemetry layout reads them, in one.
+BOTH_PRESSURES = Layout(
+    "both_pressures",
+    _wheels("gapped", (70, 74, 78, 82), "f32") + _wheels("contiguous", (69, 73, 77, 81), "f32"),
+    TELEMETRY_GAPPED.size,
+)

@@ -20,6 +20,11 @@ batches count once.
 The packet stores are also partitioned by a hash bucket of the session id.
 A batch reads earlier packets only from the buckets of its own sessions, so
 its cost follows the sessions it touches rather than the whole history.
+
+Gold follows silver without rewriting rows.  A batch stores the features of the
+rows it added, and the largest lap time it saw of each lap.  The label of a lap is
+the largest of those over all batches, joined to its rows when gold is read, so a
+later batch corrects every earlier row of a lap that grew.
 """
 
 from __future__ import annotations
@@ -32,11 +37,19 @@ from pyspark.sql import types as T
 
 from paddock.operators.align import FRAME_KEYS, align_frames, silver_frames
 from paddock.operators.decode import PACKET_HASH, decode_laps, decode_telemetry
+from paddock.operators.features import (
+    GOLD_COLUMNS,
+    LAP_KEYS,
+    feature_columns,
+    lap_time_labels,
+    with_lap_time_label,
+)
 from paddock.operators.layouts import SILVER_LAP_FIELDS
-from paddock.session import join_path
+from paddock.plans.tables import packet_log
+from paddock.session import join_path, stored, temporary_folder
 
 BATCH = "batch"
-BATCH_NOTES = "batch bigint, key string, finished boolean"
+BATCH_NOTES = "batch bigint, key string, finished boolean, undone boolean"
 BATCH_KEY = "batch_key"
 SESSION_BUCKET = "session_bucket"
 SESSION_BUCKETS = 64
@@ -59,6 +72,8 @@ def store_paths(root: str) -> dict[str, str]:
         "telemetry": join_path(root, "telemetry_packets"),
         "laps": join_path(root, "lap_packets"),
         "silver": join_path(root, "silver"),
+        "gold": join_path(root, "gold_rows"),
+        "labels": join_path(root, "lap_labels"),
         "batches": join_path(root, "batches"),
     }
 
@@ -102,21 +117,23 @@ def batch_key(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha256("\n".join(versions).encode()).hexdigest()[:32]
 
 
-def _note_batch(spark: SparkSession, root: str, batch: int, key: str, finished: bool) -> None:
-    note = spark.createDataFrame([(batch, key, finished)], BATCH_NOTES)
+def _note_batch(spark: SparkSession, root: str, batch: int, key: str, finished: bool, undone: bool = False) -> None:
+    note = spark.createDataFrame([(batch, key, finished, undone)], BATCH_NOTES)
     note.coalesce(1).write.mode("append").parquet(store_paths(root)["batches"])
 
 
 def batch_notes(spark: SparkSession, root: str) -> DataFrame:
-    """One row per batch number: its key and whether it was merged to the end."""
+    """One row per batch number: its key, whether it was merged to the end, and whether it was undone."""
     path = store_paths(root)["batches"]
     notes = spark.read.schema(BATCH_NOTES).parquet(path) if _path_exists(spark, path) else spark.createDataFrame([], BATCH_NOTES)
-    return notes.groupBy("batch").agg(F.max("key").alias("key"), F.max("finished").alias("finished"))
+    return notes.groupBy("batch").agg(
+        F.max("key").alias("key"), F.max("finished").alias("finished"), F.coalesce(F.max("undone"), F.lit(False)).alias("undone")
+    )
 
 
-def _broken_batches(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of merges that stopped half way; their rows are never read."""
-    return [r["batch"] for r in batch_notes(spark, root).where("not finished").select("batch").collect()]
+def _hidden_batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of merges that stopped half way or were undone; their rows are never read."""
+    return [r["batch"] for r in batch_notes(spark, root).where("not finished or undone").select("batch").collect()]
 
 
 def add_batch(
@@ -136,10 +153,15 @@ def add_batch(
     """
     paths = store_paths(root)
     bucket = _session_bucket()
-    new_tel = decode_telemetry(log, column=column, on_error=on_error, with_hash=dedup).withColumn(SESSION_BUCKET, bucket)
-    new_laps = decode_laps(
-        log, list(SILVER_LAP_FIELDS), column=column, on_error=on_error, with_hash=dedup
-    ).withColumn(SESSION_BUCKET, bucket)
+    # Decoded once; the steps below read what is stored here.
+    new_tel = stored(
+        decode_telemetry(log, column=column, on_error=on_error, with_hash=dedup).withColumn(SESSION_BUCKET, bucket)
+    )
+    new_laps = stored(
+        decode_laps(
+            log, list(SILVER_LAP_FIELDS), column=column, on_error=on_error, with_hash=dedup
+        ).withColumn(SESSION_BUCKET, bucket)
+    )
     # The buckets this batch touches: at most SESSION_BUCKETS small values.
     touched = [
         r[SESSION_BUCKET]
@@ -174,11 +196,59 @@ def add_batch(
     _write_batch(added.select("*", *stamp), paths["silver"], by_session=False)
 
 
+def add_gold(spark: SparkSession, root: str, batch: int, key: str) -> None:
+    """Store the features and the largest lap times of the silver rows of one batch."""
+    paths = store_paths(root)
+    rows = _stored(spark, paths["silver"], _silver_schema(spark)).where(F.col(BATCH) == batch)
+    stamp = [F.lit(key).alias(BATCH_KEY), F.lit(batch).cast("bigint").alias(BATCH)]
+    _write_batch(rows.select(*feature_columns(), *stamp), paths["gold"], by_session=False)
+    _write_batch(lap_time_labels(rows).select("*", *stamp), paths["labels"], by_session=False)
+
+
+def _silver_schema(spark: SparkSession) -> T.StructType:
+    return silver_frames(spark.createDataFrame([], "string string")).schema
+
+
+def _live(spark: SparkSession, root: str, store: str, schema: T.StructType, hidden: list[int]) -> DataFrame:
+    """The rows of all batches that count."""
+    rows = _stored(spark, store_paths(root)[store], schema)
+    return rows.where(~F.col(BATCH).isin(hidden)).select(*schema.names)
+
+
 def stored_silver(spark: SparkSession, root: str) -> DataFrame:
-    """The silver rows of every batch added so far."""
-    columns = silver_frames(spark.createDataFrame([], "string string")).schema
-    rows = _stored(spark, store_paths(root)["silver"], columns)
-    return rows.where(~F.col(BATCH).isin(_broken_batches(spark, root))).select(*columns.names)
+    """The silver rows of every batch that counts."""
+    return _live(spark, root, "silver", _silver_schema(spark), _hidden_batches(spark, root))
+
+
+def stored_gold(spark: SparkSession, root: str) -> DataFrame:
+    """The gold table of silver as it now stands, from what the merges stored."""
+    empty = spark.createDataFrame([], _silver_schema(spark))
+    hidden = _hidden_batches(spark, root)
+    rows = _live(spark, root, "gold", empty.select(*feature_columns()).schema, hidden)
+    labels = _live(spark, root, "labels", lap_time_labels(empty).schema, hidden)
+    highest = labels.groupBy(*LAP_KEYS).agg(F.max("time_to_predict").alias("time_to_predict"))
+    return with_lap_time_label(rows, highest).select(*GOLD_COLUMNS)
+
+
+def merge_batch(spark: SparkSession, log: DataFrame, root: str, key: str, column: str = "string") -> int | None:
+    """Merge log rows into silver and gold unless a batch of this key was merged before.
+
+    A packet counts once however often it was received.  Batches are numbered in a
+    table of their own, before anything else is written, and count only once all is
+    stored: readers see silver and gold both before or both after a merge.  A merge
+    that was interrupted leaves rows that nothing reads, and starts over under a new
+    number when it is repeated.  Returns the number of a batch that was merged.
+    """
+    notes = batch_notes(spark, root)
+    if not notes.where(F.col("finished") & ~F.col("undone") & (F.col("key") == key)).isEmpty():
+        return None
+    batch = (notes.agg(F.max("batch")).first()[0] or 0) + 1
+    hidden = _hidden_batches(spark, root)
+    _note_batch(spark, root, batch, key, finished=False)
+    add_batch(spark, log, root, batch, key, dedup=True, column=column, leave_out=hidden)
+    add_gold(spark, root, batch, key)
+    _note_batch(spark, root, batch, key, finished=True)
+    return batch
 
 
 def merge_new_logs(
@@ -188,20 +258,69 @@ def merge_new_logs(
     source_files: list[str],
     column: str = "string",
 ) -> DataFrame:
-    """Merge one batch of newly arrived log files into silver, idempotently.
+    """Merge one batch of newly arrived log files, idempotently; returns all of silver.
 
-    A packet counts once however often it was received; merging the same
-    files again changes nothing.  Batches are numbered in a table of their own,
-    before anything else is written.  A merge that was interrupted leaves rows
-    that nothing reads, and starts over under a new number when it is repeated.
-    Returns the whole silver table.
+    Merging the same files again changes nothing.
     """
-    key = batch_key(spark, source_files)
-    notes = batch_notes(spark, root)
-    if notes.where(F.col("finished") & (F.col("key") == key)).isEmpty():
-        batch = (notes.agg(F.max("batch")).first()[0] or 0) + 1
-        broken = _broken_batches(spark, root)
-        _note_batch(spark, root, batch, key, finished=False)
-        add_batch(spark, log, root, batch, key, dedup=True, column=column, leave_out=broken)
-        _note_batch(spark, root, batch, key, finished=True)
+    merge_batch(spark, log, root, batch_key(spark, source_files), column)
     return stored_silver(spark, root)
+
+
+def undo_last_batch(spark: SparkSession, root: str) -> int | None:
+    """Take the latest batch back out of silver and gold; returns its number.
+
+    One note is written and no row is touched.  Packets of the batch no longer count
+    as received, so it can be merged again.  Without a batch nothing happens.
+    """
+    last = batch_notes(spark, root).where("finished and not undone").orderBy(F.desc("batch")).first()
+    if last is None:
+        return None
+    _note_batch(spark, root, last["batch"], last["key"], finished=True, undone=True)
+    return last["batch"]
+
+
+def by_month_received(log: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The log cut into one batch for each calendar month (UTC) of receipt, in order."""
+    month = F.date_format(F.to_utc_timestamp("received_at", F.current_timezone()), "yyyy-MM")
+    months = [r["month"] for r in log.select(month.alias("month")).distinct().orderBy("month").collect()]
+    return [(name, log.where(month == name)) for name in months]
+
+
+def merge_replay_report(spark: SparkSession, log: DataFrame, root: str, rounds: int = 2) -> DataFrame:
+    """Merge the log month by month, and then all of it again, counting what each merge adds.
+
+    One row for each round and month: rows of the log in the batch, silver rows that
+    its merge added, and silver rows after it.  The second time every packet is known,
+    so nothing may be added.  ``root`` is the folder of a lake without batches.
+    """
+    rows, before = [], 0
+    batches = [(month, batch, batch.count()) for month, batch in by_month_received(log)]
+    for number in range(1, rounds + 1):
+        for month, batch, size in batches:
+            # A key of its own, so that the packets are compared and not just the key.
+            merge_batch(spark, batch, root, f"{month} round {number}")
+            after = stored_silver(spark, root).count()
+            rows.append((number, month, size, after - before, after))
+            before = after
+    return spark.createDataFrame(rows, "round int, batch string, log_rows bigint, rows_added bigint, silver_rows bigint")
+
+
+def silver_merge_replay_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """What merging the log of a lake folder month by month adds, the first and the second time."""
+    with temporary_folder(spark, "merge-replay") as root:
+        return merge_replay_report(spark, packet_log(spark, lake_dir), root)
+
+
+def lake_undo_last_batch(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Merge the log of a lake folder month by month and take the last month out again.
+
+    One row for each of silver and gold: its rows before and after the undoing.
+    """
+    with temporary_folder(spark, "merge-undo") as root:
+        for month, batch in by_month_received(packet_log(spark, lake_dir)):
+            merge_batch(spark, batch, root, month)
+        tables = {"silver": stored_silver, "gold": stored_gold}
+        before = {name: read(spark, root).count() for name, read in tables.items()}
+        undo_last_batch(spark, root)
+        rows = [(name, before[name], read(spark, root).count()) for name, read in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")

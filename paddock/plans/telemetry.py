@@ -11,7 +11,7 @@ import uuid
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import align, decode, dynamics, explore, features, monitoring, quality, sketches
+from paddock.operators import align, cars, decode, dynamics, explore, features, monitoring, quality, sketches
 from paddock.operators import laps as laps_ops
 from paddock.operators import model
 from paddock.operators.layouts import LAP_PACKET_ID, TELEMETRY_PACKET_ID, Layout
@@ -323,3 +323,18 @@ def pit_lane_events(spark: SparkSession, lake_dir: str) -> DataFrame:
 def lap_time_model_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Test RMSE of the lap-time model next to the training-mean baseline."""
     return model.lap_time_model_metrics(stored(_gold(spark, lake_dir)))
+
+
+def race_lap_chart(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Position, gap to the leader and lap time of every car on each of its laps."""
+    return cars.race_lap_chart(packet_log(spark, lake_dir))
+
+
+def lap_delta_trace(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Where on the track each car loses time against the fastest of its session."""
+    return cars.lap_delta_trace(packet_log(spark, lake_dir))
+
+
+def telemetry_layout_check(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Which of the two telemetry layouts fits each game version of the log."""
+    return cars.telemetry_layout_check(packet_log(spark, lake_dir))
