@@ -8,6 +8,7 @@ of it is built-in SQL functions, and no row leaves its task.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -20,69 +21,48 @@ WORDS = 4
 # White space parts words.  In scripts written without it (Thai, Lao, Burmese,
 # Khmer, Japanese, Chinese) each character counts as a word.
 WORD_END = r"\s+|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}])"
-# Eight counters of eight bits share one bigint.  The highest must not reach the
-# sign bit, so a round has this many votes.
-LANES = 0x0101010101010101
-VOTES_PER_ROUND = 127
+# Two counters of 32 bits share one bigint; no text has more words than they can count.
+HALF = WORD_BITS // 2
+COUNTERS = (1 << HALF) | 1
 
 
-def _pair_hashes(words: Column) -> Column:
-    """A hash for each word and the next one, in order; the last word stands alone."""
-    return F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1)))
+def _majority() -> Column:
+    """The bits that more than half of the ``terms`` voted for, from the sums ``votes0`` to ``votes31``."""
+    bits = []
+    for i in range(HALF):
+        low = F.col(f"votes{i}").bitwiseAND(F.lit((1 << HALF) - 1))
+        for place, votes in ((i, low), (i + HALF, F.shiftrightunsigned(f"votes{i}", HALF))):
+            value = (1 << place) - (1 << WORD_BITS if place == WORD_BITS - 1 else 0)
+            bits.append(F.when(votes * 2 > F.col("terms"), F.lit(value)).otherwise(F.lit(0)).cast("bigint"))
+    return reduce(Column.bitwiseOR, bits)
 
 
-def _rehashed(hashes: Column, word: int) -> Column:
-    """Fresh hashes for one word of the fingerprint."""
-    return F.transform(hashes, lambda h: F.xxhash64(h, F.lit(word)))
+def fingerprint_texts(df: DataFrame, keep: list[str], text: str = "text", output: str = "fingerprint") -> DataFrame:
+    """The ``keep`` columns and the fingerprint of a text column, an array of bigints.
 
+    Equal texts have equal fingerprints; a missing text counts as empty, and an empty
+    one has the fingerprint of one empty word.  Text is read whole, at any length.
+    Rows that are equal in ``keep`` and text become one.
 
-def _count_votes(hashes: Column) -> Column:
-    """For each round of hashes, eight bigints with the votes for all 64 bits."""
-
-    def vote(counts: Column, value: Column) -> Column:
-        return F.array(
-            *[counts[i] + F.shiftrightunsigned(value, i).bitwiseAND(F.lit(LANES)) for i in range(8)]
-        )
-
-    nothing = F.array(*[F.lit(0).cast("bigint")] * 8)
-    starts = F.sequence(F.lit(1), F.size(hashes), F.lit(VOTES_PER_ROUND))
-    return F.transform(
-        starts, lambda at: F.aggregate(F.slice(hashes, at, VOTES_PER_ROUND), nothing, vote)
-    )
-
-
-# Bit b is counted in byte b / 8 of number b % 8 of each round.
-_MAJORITY = """
-    aggregate(sequence(0, 63), 0L, (bits, b) -> bits | if(
-        2 * aggregate({votes}, 0L, (total, round) ->
-            total + (shiftrightunsigned(round[b % 8], 8 * cast(b div 8 as int)) & 255L)) > {terms},
-        shiftleft(1L, b), 0L))
-"""
-
-
-def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns behind a generator of one row.
-
-    It keeps the optimiser from copying the work on a whole text into each
-    place where the result is used.
+    Votes are added up in the task that reads the text.  Where ``df`` is partitioned
+    by a column of ``keep``, nothing is shuffled.
     """
-    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
-
-
-def add_fingerprints(df: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
-    """Add the fingerprint of a text column as an array of bigints.
-
-    Equal texts have equal fingerprints; a missing text counts as empty, and
-    an empty one has the fingerprint of one empty word.  Text is read whole,
-    at any length.  A column named as ``output`` is replaced.
-    """
-    kept = [df[c] for c in df.columns if c != output]
-    cut = _computed_once(df, _words=F.split(F.coalesce(df[text], F.lit("")), WORD_END))
-    hashed = _computed_once(cut, _pairs=_pair_hashes(F.col("_words")))
-    votes = {f"_votes{i}": _count_votes(_rehashed(F.col("_pairs"), i)) for i in range(WORDS)}
-    counted = _computed_once(hashed, **votes)
-    words = [F.expr(_MAJORITY.format(votes=name, terms="size(_pairs)")) for name in votes]
-    return counted.select(*kept, F.array(*words).alias(output))
+    # Names of its own for each column, so that none can clash.
+    names = [f"keep{i}" for i in range(len(keep))]
+    kept = [df[c].alias(name) for c, name in zip(keep, names)]
+    value = F.coalesce(df[text], F.lit(""))
+    words = df.select(*kept, F.xxhash64(value).alias("same"), F.split(value, WORD_END).alias("words"))
+    # Each word with the next one; the last stands alone.
+    pairs = words.select(*names, "same", F.expr("inline(arrays_zip(words, slice(words, 2, size(words))))").alias("word", "next"))
+    hashed = pairs.select(*names, "same", F.xxhash64("word", "next").alias("pair")).select(
+        "*", F.explode(F.array(*map(F.lit, range(WORDS)))).alias("part")
+    )
+    bits = hashed.withColumn("bits", F.xxhash64("pair", "part"))
+    votes = [F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(F.lit(COUNTERS))).alias(f"votes{i}") for i in range(HALF)]
+    counted = bits.groupBy(*names, "same", "part").agg(F.count(F.lit(1)).alias("terms"), *votes)
+    parts = [F.max(F.when(F.col("part") == i, F.col("bits"))) for i in range(WORDS)]
+    prints = counted.select(*names, "same", "part", _majority().alias("bits")).groupBy(*names, "same").agg(F.array(*parts).alias("bits"))
+    return prints.select(*[F.col(name).alias(c) for c, name in zip(keep, names)], F.col("bits").alias(output))
 
 
 def as_hex(fingerprint: Column) -> Column:

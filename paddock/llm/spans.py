@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.rows import add_from_text
+from paddock.session import stored
 
 SENTENCE_END = re.compile(r"[.!?]+\s+|\s*\n\s*")
 STEP = np.uint64(0x9FB21C651E98DF25)
@@ -62,13 +63,14 @@ def windows_of(text: str | None, run: int, least_words: int, long_words: int) ->
 
 
 def remove_repeated_spans(
-    df: DataFrame, key: str = "doc_id", text: str = "text", run: int = 3, least_words: int = 15, long_words: int = 50
+    df: DataFrame, key: str = "doc_id", text: str = "text", run: int = 3, least_words: int = 15, long_words: int = 15
 ) -> DataFrame:
     """The key, the text that is left, and how many of the sentences went.
 
     ``run`` sentences make a window, or as many more as it takes to reach
     ``least_words`` words, since shorter windows are too common to tell anything.
-    Fewer sentences make one too if they have ``long_words`` words.  The first window is
+    Fewer sentences make one too if they have ``long_words`` words, so that a passage
+    that begins and ends inside a sentence is known by the whole ones in it.  The first window is
     that of the smallest key, and within a document the earliest.  Rows equal in
     key and text count as one document.  Missing texts come back empty.
 
@@ -85,8 +87,10 @@ def remove_repeated_spans(
         F.col(key).alias("_key"), "_row", "_check", F.inline(F.arrays_zip("at", "length", "window"))
     )
     place = F.struct("_key", "_row", "_check", "at")
-    repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    later = windows.join(repeated.select("window", "first"), "window").where(~place.eqNullSafe(F.col("first")))
+    counted = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
+    # Stored, so that adaptive execution can split the join at a window with very many copies.
+    repeated = stored(counted.where("times > 1").select("window", "first"))
+    later = windows.join(repeated, "window").where(~place.eqNullSafe(F.col("first")))
     covered = later.groupBy("_row", "_check").agg(F.collect_set(F.struct("at", "length")).alias("windows"))
 
     @F.udf("text string, sentences int, removed int", useArrow=True)

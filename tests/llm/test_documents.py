@@ -95,11 +95,32 @@ def test_block_tables_find_all_near_fingerprints(spark):
 
 
 def test_fingerprints_of_equal_and_edited_texts(docs, nothing):
-    rows = {r["doc_id"]: r["fingerprint"] for r in fingerprints.add_fingerprints(docs).collect() if r["doc_id"]}
+    rows = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprint_texts(docs, ["doc_id"]).collect() if r["doc_id"]}
     same = lambda a, b: 1 - sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(rows[a], rows[b])) / 256
     assert rows[7] == rows[8] and rows[1] == rows[2]
     assert same(7, 9) > 0.85 > same(7, 10)
-    assert fingerprints.add_fingerprints(nothing).count() == 0
+    assert fingerprints.fingerprint_texts(nothing, ["doc_id"]).count() == 0
+
+
+def test_fingerprints_by_single_votes(spark, docs):
+    """Every pair of neighbouring words votes on every bit, counted one by one."""
+
+    def hashed(value, seed):
+        data = value.encode() if isinstance(value, str) else value.to_bytes(8 if value > 9 else 4, "little")
+        return xxhash.xxh64_intdigest(data, seed=seed)
+
+    def plain(text):
+        words = re.split(r"\s+", text or "", flags=re.ASCII)
+        pairs = [hashed(b, hashed(a, 42)) if b is not None else hashed(a, 42) for a, b in zip(words, [*words[1:], None])]
+        found = []
+        for part in range(fingerprints.WORDS):
+            votes = [hashed(part, hashed(pair, 42)) for pair in pairs]
+            bits = sum((sum(v >> bit & 1 for v in votes) * 2 > len(votes)) << bit for bit in range(64))
+            found.append(bits - (bits >> 63 << 64))
+        return found
+
+    found = {(r["doc_id"], tuple(r["other"])) for r in fingerprints.fingerprint_texts(docs, ["doc_id"], output="other").collect()}
+    assert found == {(key, tuple(plain(text))) for key, text, _ in ROWS}
 
 
 def test_one_changed_word_leaves_fingerprints_alike_in_any_script(spark):
@@ -108,7 +129,8 @@ def test_one_changed_word_leaves_fingerprints_alike_in_any_script(spark):
         words = ["".join(chr(first + int(c)) for c in DRAW.integers(0, 24, size)) for _ in range(40)]
         edited = [*words[:20], words[0][::-1] + "x", *words[21:]]
         df = spark.createDataFrame([(parting.join(words), parting.join(edited))], "text string, edited string")
-        both = fingerprints.add_fingerprints(fingerprints.add_fingerprints(df), "edited", "other")
+        prints = fingerprints.fingerprint_texts(df, ["edited"])
+        both = fingerprints.fingerprint_texts(prints, ["fingerprint"], "edited", "other")
         assert both.select(fingerprints.likeness(F.col("fingerprint"), F.col("other"))).first()[0] > 0.8
 
 
@@ -192,6 +214,24 @@ def test_repeats_of_short_lines_are_found(spark):
     assert left == {1: lines, 2: "Other\nLast"}
 
 
+def test_removed_sentences_by_all_runs(spark):
+    """Every run of whole sentences with 15 words or more, looked up one by one."""
+    lines = [prose(int(n)) + ". " for n in DRAW.integers(2, 14, 30)]
+    texts = ["".join(lines[i] for i in DRAW.integers(0, 30, 3)) + "".join(lines[k : k + int(n)]) for k, n in DRAW.integers(0, 9, (40, 2))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    seen, expected = set(), {}
+    for key, text in enumerate(texts):
+        parts = spans.sentences(text)
+        gone = set()
+        for a, b in sorted(itertools.combinations(range(len(parts) + 1), 2)):
+            run = tuple(" ".join(parts[a:b]).split())
+            if len(run) >= 15:
+                gone |= set(range(a, b)) if (run, b - a) in seen else set()
+                seen.add((run, b - a))
+        expected[key] = "".join(p for i, p in enumerate(parts) if i not in gone)
+    assert {r["doc_id"]: r["text"] for r in spans.remove_repeated_spans(df).collect()} == expected
+
+
 def test_windows_cover_every_large_enough_passage():
     for _ in range(300):
         sizes = DRAW.integers(0, 9, DRAW.integers(0, 12)).tolist()
