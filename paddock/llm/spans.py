@@ -74,24 +74,23 @@ def remove_repeated_spans(
     that of the smallest key, and within a document the earliest.  Rows equal in
     key and text count as one document.  Missing texts come back empty.
 
-    Windows are counted before they are joined, so only text that repeats is
-    looked up, and a passage in a third of all documents is one entry.
+    Windows are counted before anything else, so that only text that repeats goes on.
+    A passage in a third of all documents is one entry when they are counted, and
+    which of its places is the first is told by a join on documents, not on the passage.
     """
-    docs = df.select(
-        F.col(key),
-        F.coalesce(text, F.lit("")).alias("text"),
-    ).withColumns({"_row": F.xxhash64(key, "text"), "_check": F.xxhash64("text", key, F.lit("check"))})
+    docs = df.select(F.col(key), F.coalesce(text, F.lit("")).alias("text")).withColumn("_row", F.xxhash64(key, "text"))
     make = lambda: lambda value: windows_of(value, run, least_words, long_words)
     fields = "at array<int>, length array<int>, window array<bigint>"
-    windows = add_from_text(docs, "text", fields, make, keep=[key, "_row", "_check"]).select(
-        F.col(key).alias("_key"), "_row", "_check", F.inline(F.arrays_zip("at", "length", "window"))
+    windows = add_from_text(docs, "text", fields, make, keep=[key, "_row"]).select(
+        F.col(key).alias("_key"), "_row", F.inline(F.arrays_zip("at", "length", "window"))
     )
-    place = F.struct("_key", "_row", "_check", "at")
-    counted = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
     # Stored, so that adaptive execution can split the join at a window with very many copies.
-    repeated = stored(counted.where("times > 1").select("window", "first"))
-    later = windows.join(repeated, "window").where(~place.eqNullSafe(F.col("first")))
-    covered = later.groupBy("_row", "_check").agg(F.collect_set(F.struct("at", "length")).alias("windows"))
+    repeated = stored(windows.groupBy("window").count().where("count > 1").select("window"))
+    shared = stored(windows.join(repeated, "window", "left_semi").select("_key", "_row", "at", "length", "window"))
+    first = shared.groupBy("window").agg(F.min(F.struct("_key", "_row", "at")).alias("place"))
+    places = first.select("window", F.col("place._row").alias("_row"), F.col("place.at").alias("at"))
+    later = shared.join(places, ["_row", "at", "window"], "left_anti")
+    covered = later.groupBy("_key", "_row").agg(F.collect_set(F.struct("at", "length")).alias("windows"))
 
     @F.udf("text string, sentences int, removed int", useArrow=True)
     def cut(value: str, windows: list | None):
@@ -99,7 +98,8 @@ def remove_repeated_spans(
         gone = {at + i for at, length in (() if windows is None else windows) for i in range(length)}
         return "".join(p for i, p in enumerate(parts) if i not in gone), len(parts), len(gone)
 
-    joined = docs.join(covered, ["_row", "_check"], "left").select(key, cut("text", "windows").alias("_cut"))
+    same = (docs["_row"] == covered["_row"]) & docs[key].eqNullSafe(covered["_key"])
+    joined = docs.join(covered, same, "left").select(docs[key], cut("text", "windows").alias("_cut"))
     return joined.select(
         key,
         F.col("_cut.sentences").alias("n_sentences"),
