@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import decontaminate, mixing, near_copies, quality, sharding
+from paddock.llm.rows import free_name
 from paddock.session import join_path, materialize
 
 SHARDS = 24
@@ -35,8 +36,9 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     targets = mixing.LANGUAGE_TARGETS
     models = mixing.fit_domains(docs, list(targets), "text", "lang", "doc_id")
     steps = mixing.fit_rates(mixing.add_memberships(docs, models, "text", []), list(targets.values()))
-    members = mixing.add_memberships(docs, models, "text", names=("_tokens", "_domains"))
-    shown = mixing.repeat_rows(members, mixing.rate(F.col("_domains"), steps), "doc_id", least=1)
+    tokens, domains = free_name(docs, "_tokens"), free_name(docs, "_domains")
+    members = mixing.add_memberships(docs, models, "text", names=(tokens, domains))
+    shown = mixing.repeat_rows(members, mixing.rate(F.col(domains), steps), "doc_id", least=1)
     return shown.select(*docs.columns)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.classifier import LinearModel, Rows, features, fit, sigmoid
-from paddock.llm.rows import add_from_text, bounded_sample
+from paddock.llm.rows import add_from_text, bounded_sample, free_name
 from paddock.session import stored
 
 # Share of training tokens that each language is to have.
@@ -113,4 +113,5 @@ def repeat_rows(df: DataFrame, times: Column, key: str, least: int = 0) -> DataF
     """
     chance = F.pmod(F.xxhash64(F.col(key), F.lit("times")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     whole = F.greatest(F.lit(least), F.floor(times + chance)).cast("int")
-    return df.withColumn("_time", F.explode(F.when(whole > 0, F.sequence(F.lit(1), whole)))).drop("_time")
+    time = free_name(df, "_time")
+    return df.withColumn(time, F.explode(F.when(whole > 0, F.sequence(F.lit(1), whole)))).drop(time)

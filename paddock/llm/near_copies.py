@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
-from paddock.llm.rows import document_key
+from paddock.llm.rows import document_key, free_name
 from paddock.session import stored
 
 HASH_SEED = 42
@@ -164,7 +164,9 @@ def keep_one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", **s
 
     Rows without a key come first.  All columns stay as they are.
     """
-    keyed = df.withColumn("_key", document_key(df, key, text))
-    groups = near_copy_groups(keyed.select(F.col(key).alias("id"), F.col(text).alias("text"), "_key"), "text", ["id", "_key"], **settings)
-    first = groups.groupBy("root").agg(F.min(F.struct("id", "_key"))["_key"].alias("_key"))
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*df.columns)
+    own = free_name(df, "_key")
+    keyed = df.withColumn(own, document_key(df, key, text))
+    texts = keyed.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(own).alias("own"))
+    groups = near_copy_groups(texts, "text", ["id", "own"], **settings)
+    first = groups.groupBy("root").agg(F.min(F.struct("id", "own"))["own"].alias(own))
+    return keyed.join(first, own, "left_semi").dropDuplicates([own]).select(*df.columns)

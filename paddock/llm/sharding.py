@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.llm.rows import free_name
 from paddock.session import stored
 
 # Multiplier of the 64-bit linear congruential generator that the published
@@ -106,19 +107,15 @@ def number_within_shards(
     """
     df = stored(df)
     blocks = df.count() // rows_per_block + 1
-    block = F.pmod(F.xxhash64(*order, F.lit("block")), F.lit(blocks))
-    blocked = df.withColumn("_block", block)
-    counts = blocked.groupBy(shard, "_block").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(shard).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col(shard).alias("_shard"),
-        F.col("_block").alias("_at"),
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
-    )
-    inside = Window.partitionBy(shard, "_block").orderBy(F.xxhash64(*order), *order)
+    block, row, at, of, offset = (free_name(df, name) for name in ("_block", "_row", "_at", "_shard", "_offset"))
+    blocked = df.withColumn(block, F.pmod(F.xxhash64(*order, F.lit("block")), F.lit(blocks)))
+    counts = blocked.groupBy(F.col(shard).alias(of), F.col(block).alias(at)).agg(F.count(F.lit(1)).alias("rows"))
+    before = Window.partitionBy(of).orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(of, at, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias(offset))
+    inside = Window.partitionBy(shard, block).orderBy(F.xxhash64(*order), *order)
     return (
-        blocked.withColumn("_row", F.row_number().over(inside))
-        .join(offsets, F.col(shard).eqNullSafe(F.col("_shard")) & (F.col("_block") == F.col("_at")))
-        .withColumn(output, F.col("_row") - 1 + F.col("_offset"))
-        .drop("_block", "_row", "_shard", "_at", "_offset")
+        blocked.withColumn(row, F.row_number().over(inside))
+        .join(offsets, F.col(shard).eqNullSafe(F.col(of)) & (F.col(block) == F.col(at)))
+        .withColumn(output, F.col(row) - 1 + F.col(offset))
+        .drop(block, row, at, of, offset)
     )
