@@ -21,6 +21,11 @@ The packet stores are also partitioned by a hash bucket of the session id.
 A batch reads earlier packets only from the buckets of its own sessions, so
 its cost follows the sessions it touches rather than the whole history.
 
+Small batches would leave ever more small files, so when enough of them have come
+they are written together as one larger batch, and enough of those as a larger one
+still.  A row is rewritten a few times in all, and what a merge or a query has to
+open stays bounded.
+
 Gold follows silver without rewriting rows.  A batch stores the features of the
 rows it added, and the largest lap time it saw of each lap.  The label of a lap is
 the largest of those over all batches, joined to its rows when gold is read, so a
@@ -49,10 +54,12 @@ from paddock.plans.tables import packet_log
 from paddock.session import join_path, stored, temporary_folder
 
 BATCH = "batch"
-BATCH_NOTES = "batch bigint, key string, finished boolean, undone boolean"
+BATCH_NOTES = "batch bigint, key string, finished boolean, undone boolean, replaced boolean, level int"
 BATCH_KEY = "batch_key"
 SESSION_BUCKET = "session_bucket"
 SESSION_BUCKETS = 64
+# So many batches of a level are written together as one of the next.
+BATCHES_TOGETHER = 16
 STAMPS = {BATCH_KEY: T.StringType(), SESSION_BUCKET: T.IntegerType(), BATCH: T.LongType()}
 
 
@@ -78,8 +85,8 @@ def store_paths(root: str) -> dict[str, str]:
     }
 
 
-def _stored(spark: SparkSession, path: str, like: T.StructType) -> DataFrame:
-    """A store's rows.
+def _stored(spark: SparkSession, path: str, like: T.StructType, batches: list[int] | None = None) -> DataFrame:
+    """A store's rows, of all batches or of the given ones, whose folders alone are opened.
 
     The columns are declared, since a store holds no file while every batch so
     far had nothing for it.
@@ -87,15 +94,19 @@ def _stored(spark: SparkSession, path: str, like: T.StructType) -> DataFrame:
     schema = T.StructType(
         [f for f in like if f.name not in STAMPS] + [T.StructField(n, t) for n, t in STAMPS.items()]
     )
-    if not _path_exists(spark, path):
+    folders = [path] if batches is None else [join_path(path, f"{BATCH}={n}") for n in batches]
+    found = [folder for folder in folders if _path_exists(spark, folder)]
+    if not found:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).option("basePath", path).parquet(*found)
 
 
 def _write_batch(df: DataFrame, path: str, by_session: bool = True) -> None:
-    partitions = [SESSION_BUCKET, BATCH] if by_session else [BATCH]
+    partitions = [BATCH, SESSION_BUCKET] if by_session else [BATCH]
     (
-        df.write.mode("overwrite")
+        # Few files for each folder, but several for a session with very many rows.
+        df.hint("rebalance", *partitions)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(path)
@@ -117,23 +128,34 @@ def batch_key(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha256("\n".join(versions).encode()).hexdigest()[:32]
 
 
-def _note_batch(spark: SparkSession, root: str, batch: int, key: str, finished: bool, undone: bool = False) -> None:
-    note = spark.createDataFrame([(batch, key, finished, undone)], BATCH_NOTES)
-    note.coalesce(1).write.mode("append").parquet(store_paths(root)["batches"])
+def _note_batches(spark: SparkSession, root: str, *notes: dict) -> None:
+    """Add notes on batches in one file, so that readers see all of them or none."""
+    spark.createDataFrame(list(notes), BATCH_NOTES).coalesce(1).write.mode("append").parquet(store_paths(root)["batches"])
 
 
 def batch_notes(spark: SparkSession, root: str) -> DataFrame:
-    """One row per batch number: its key, whether it was merged to the end, and whether it was undone."""
+    """One row per batch number, with all that was noted on it.
+
+    ``finished``: merged to the end; ``undone``: taken back out; ``replaced``: written
+    together with others as a batch of a higher ``level``.
+    """
     path = store_paths(root)["batches"]
     notes = spark.read.schema(BATCH_NOTES).parquet(path) if _path_exists(spark, path) else spark.createDataFrame([], BATCH_NOTES)
-    return notes.groupBy("batch").agg(
-        F.max("key").alias("key"), F.max("finished").alias("finished"), F.coalesce(F.max("undone"), F.lit(False)).alias("undone")
-    )
+    marks = [F.coalesce(F.max(name), F.lit(False)).alias(name) for name in ("finished", "undone", "replaced")]
+    return notes.groupBy("batch").agg(F.max("key").alias("key"), *marks, F.coalesce(F.max("level"), F.lit(0)).alias("level"))
+
+
+def live_batches(spark: SparkSession, root: str) -> dict[int, int] | None:
+    """Number and level of every batch whose rows count; None if none was ever noted.
+
+    Merges that stopped half way are not among them.
+    """
+    notes = batch_notes(spark, root).collect()
+    return _live(notes) if notes else None
 
 
-def _hidden_batches(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of merges that stopped half way or were undone; their rows are never read."""
-    return [r["batch"] for r in batch_notes(spark, root).where("not finished or undone").select("batch").collect()]
+def _live(notes: list) -> dict[int, int]:
+    return {r["batch"]: r["level"] for r in notes if r["finished"] and not (r["undone"] or r["replaced"])}
 
 
 def add_batch(
@@ -145,11 +167,12 @@ def add_batch(
     dedup: bool = False,
     column: str = "string",
     on_error: str = "drop",
-    leave_out: list[int] | None = None,
+    pair_with: list[int] | None = None,
 ) -> None:
     """Decode one batch of log rows and add its packets and silver rows.
 
-    Stored rows of the batches in ``leave_out`` are passed over.
+    They pair with the packets of the batches in ``pair_with``, by default of all
+    with a lower number.
     """
     paths = store_paths(root)
     bucket = _session_bucket()
@@ -168,10 +191,9 @@ def add_batch(
         for r in new_tel.select(SESSION_BUCKET).unionByName(new_laps.select(SESSION_BUCKET)).distinct().collect()
     ]
     earlier = (F.col(BATCH) < batch) & F.col(SESSION_BUCKET).isin(touched)
-    earlier &= ~F.col(BATCH).isin(leave_out or [])
     tel_schema, lap_schema = new_tel.schema, new_laps.schema
-    old_tel = _stored(spark, paths["telemetry"], tel_schema).where(earlier)
-    old_laps = _stored(spark, paths["laps"], lap_schema).where(earlier)
+    old_tel = _stored(spark, paths["telemetry"], tel_schema, pair_with).where(earlier)
+    old_laps = _stored(spark, paths["laps"], lap_schema, pair_with).where(earlier)
     if dedup:
         new_tel = new_tel.dropDuplicates([PACKET_HASH]).join(
             old_tel.select(PACKET_HASH), PACKET_HASH, "left_anti"
@@ -186,9 +208,8 @@ def add_batch(
     # storage rather than decoded from the raw batch again.
     _write_batch(new_tel.select("*", *stamp), paths["telemetry"])
     _write_batch(new_laps.select("*", *stamp), paths["laps"])
-    this_batch = (F.col(BATCH) == batch) & F.col(SESSION_BUCKET).isin(touched)
-    stored_tel = _stored(spark, paths["telemetry"], tel_schema).where(this_batch)
-    stored_laps = _stored(spark, paths["laps"], lap_schema).where(this_batch)
+    stored_tel = _stored(spark, paths["telemetry"], tel_schema, [batch]).where(F.col(SESSION_BUCKET).isin(touched))
+    stored_laps = _stored(spark, paths["laps"], lap_schema, [batch]).where(F.col(SESSION_BUCKET).isin(touched))
     all_laps = old_laps.select(*lap_cols).unionByName(stored_laps.select(*lap_cols))
     added = align_frames(stored_tel.select(*tel_cols), all_laps).unionByName(
         align_frames(old_tel.select(*tel_cols), stored_laps.select(*lap_cols))
@@ -199,7 +220,7 @@ def add_batch(
 def add_gold(spark: SparkSession, root: str, batch: int, key: str) -> None:
     """Store the features and the largest lap times of the silver rows of one batch."""
     paths = store_paths(root)
-    rows = _stored(spark, paths["silver"], _silver_schema(spark)).where(F.col(BATCH) == batch)
+    rows = _stored(spark, paths["silver"], _silver_schema(spark), [batch])
     stamp = [F.lit(key).alias(BATCH_KEY), F.lit(batch).cast("bigint").alias(BATCH)]
     _write_batch(rows.select(*feature_columns(), *stamp), paths["gold"], by_session=False)
     _write_batch(lap_time_labels(rows).select("*", *stamp), paths["labels"], by_session=False)
@@ -209,23 +230,19 @@ def _silver_schema(spark: SparkSession) -> T.StructType:
     return silver_frames(spark.createDataFrame([], "string string")).schema
 
 
-def _live(spark: SparkSession, root: str, store: str, schema: T.StructType, hidden: list[int]) -> DataFrame:
-    """The rows of all batches that count."""
-    rows = _stored(spark, store_paths(root)[store], schema)
-    return rows.where(~F.col(BATCH).isin(hidden)).select(*schema.names)
-
-
 def stored_silver(spark: SparkSession, root: str) -> DataFrame:
     """The silver rows of every batch that counts."""
-    return _live(spark, root, "silver", _silver_schema(spark), _hidden_batches(spark, root))
+    schema = _silver_schema(spark)
+    live = live_batches(spark, root)
+    return _stored(spark, store_paths(root)["silver"], schema, None if live is None else list(live)).select(*schema.names)
 
 
 def stored_gold(spark: SparkSession, root: str) -> DataFrame:
     """The gold table of silver as it now stands, from what the merges stored."""
     empty = spark.createDataFrame([], _silver_schema(spark))
-    hidden = _hidden_batches(spark, root)
-    rows = _live(spark, root, "gold", empty.select(*feature_columns()).schema, hidden)
-    labels = _live(spark, root, "labels", lap_time_labels(empty).schema, hidden)
+    live, paths = list(live_batches(spark, root) or []), store_paths(root)
+    rows = _stored(spark, paths["gold"], empty.select(*feature_columns()).schema, live)
+    labels = _stored(spark, paths["labels"], lap_time_labels(empty).schema, live)
     highest = labels.groupBy(*LAP_KEYS).agg(F.max("time_to_predict").alias("time_to_predict"))
     return with_lap_time_label(rows, highest).select(*GOLD_COLUMNS)
 
@@ -239,18 +256,49 @@ def merge_batch(spark: SparkSession, log: DataFrame, root: str, key: str, column
     that was interrupted leaves rows that nothing reads, and starts over under a new
     number when it is repeated.  Returns the number of a batch that was merged.
     """
-    notes = batch_notes(spark, root)
-    if not notes.where(F.col("finished") & ~F.col("undone") & (F.col("key") == key)).isEmpty():
+    # One row a batch, small beside the batches themselves.
+    notes = batch_notes(spark, root).collect()
+    if any(r["finished"] and not r["undone"] and r["key"] == key for r in notes):
         return None
-    batch = (notes.agg(F.max("batch")).first()[0] or 0) + 1
-    hidden = _hidden_batches(spark, root)
-    _note_batch(spark, root, batch, key, finished=False)
-    add_batch(spark, log, root, batch, key, dedup=True, column=column, leave_out=hidden)
+    batch = max((r["batch"] for r in notes), default=0) + 1
+    live = list(_live(notes))
+    _note_batches(spark, root, {"batch": batch, "key": key, "finished": False})
+    add_batch(spark, log, root, batch, key, dedup=True, column=column, pair_with=live)
     add_gold(spark, root, batch, key)
-    _note_batch(spark, root, batch, key, finished=True)
+    _note_batches(spark, root, {"batch": batch, "key": key, "finished": True})
+    compact_batches(spark, root)
     return batch
 
 
+def compact_batches(spark: SparkSession, root: str, together: int = BATCHES_TOGETHER) -> None:
+    """Write batches together where ``together`` of a level have come, changing no row.
+
+    The latest batch is left alone, so that it can still be undone.  Readers go on with
+    the old files, which stay until the owner of the lake removes them: no later merge
+    or query opens them.  A compaction that breaks off changes nothing.
+    """
+    notes = batch_notes(spark, root).collect()
+    live, batch = _live(notes), max((r["batch"] for r in notes), default=0)
+    latest = max((n for n, level in live.items() if level == 0), default=None)
+    level = -1
+    while (level := level + 1) <= max(live.values(), default=-1):
+        small = sorted(n for n, of in live.items() if of == level and n != latest)
+        if len(small) < together:
+            continue
+        batch += 1
+        _note_batches(spark, root, {"batch": batch, "finished": False})
+        for name, path in store_paths(root).items():
+            folders = [join_path(path, f"{BATCH}={n}") for n in small]
+            found = [folder for folder in folders if _path_exists(spark, folder)]
+            if name != "batches" and found:
+                rows = spark.read.option("basePath", path).parquet(*found)
+                _write_batch(rows.withColumn(BATCH, F.lit(batch).cast("bigint")), path, name in ("telemetry", "laps"))
+        _note_batches(
+            spark, root, {"batch": batch, "finished": True, "level": level + 1}, *[{"batch": n, "replaced": True} for n in small]
+        )
+        live = {batch: level + 1} | {n: of for n, of in live.items() if n not in small}
+
+
 def merge_new_logs(
     spark: SparkSession,
     log: DataFrame,
@@ -270,12 +318,13 @@ def undo_last_batch(spark: SparkSession, root: str) -> int | None:
     """Take the latest batch back out of silver and gold; returns its number.
 
     One note is written and no row is touched.  Packets of the batch no longer count
-    as received, so it can be merged again.  Without a batch nothing happens.
+    as received, so it can be merged again.  Nothing happens without a batch, or if the
+    latest was already written together with others, which can befall all but one.
     """
-    last = batch_notes(spark, root).where("finished and not undone").orderBy(F.desc("batch")).first()
-    if last is None:
+    last = batch_notes(spark, root).where("finished and not undone and level = 0").orderBy(F.desc("batch")).first()
+    if last is None or last["replaced"]:
         return None
-    _note_batch(spark, root, last["batch"], last["key"], finished=True, undone=True)
+    _note_batches(spark, root, {"batch": last["batch"], "undone": True})
     return last["batch"]
 
 

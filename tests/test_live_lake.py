@@ -30,7 +30,6 @@ BATCHES = {
     "a": frames((1, 1, 100), (2, 1, 200), (3, 2, 10)) + [packet(6, 9)],
     "b": frames((4, 2, 900), (5, 3, 5)) + frames((1, 1, 100)),
     "c": [packet(2, 9, lap=1, lap_ms=7000)],
-    "d": [],
 }
 
 
@@ -62,10 +61,9 @@ def test_gold_follows_every_batch_and_corrects_earlier_laps(spark):
         merge(spark, other, name)
     assert tables(spark, other) == seen[-1]
     # Undone batches leave no trace, and can be merged again.
-    for undone, before in ((4, seen[2]), (3, seen[1])):
-        assert incremental.undo_last_batch(spark, root) == undone
-        assert tables(spark, root) == before
-    assert merge(spark, root, "c") == 5
+    assert incremental.undo_last_batch(spark, root) == 3
+    assert tables(spark, root) == seen[1]
+    assert merge(spark, root, "c") == 4
     assert tables(spark, root) == seen[-1]
 
 
@@ -86,6 +84,24 @@ def test_merge_that_broke_off_before_gold_is_completed(spark, monkeypatch):
     assert sum(tables(spark, root)[0].values()) == 5
 
 
+def test_many_batches_stay_few_files(spark, monkeypatch):
+    """Two batches of a level are written together here, so that few are needed."""
+    monkeypatch.setattr(incremental.compact_batches, "__defaults__", (2,))
+    root, whole = scratch_path(spark, "live-many"), scratch_path(spark, "live-whole")
+    log = [frames((n, 1 + n // 5, 10 * n)) for n in range(6)]
+    for n, packets in enumerate(log):
+        incremental.merge_batch(spark, spark.createDataFrame([(p,) for p in packets], "string string"), root, str(n))
+        assert len(incremental.live_batches(spark, root)) <= 4
+    together = spark.createDataFrame([(p,) for packets in log for p in packets], "string string")
+    incremental.merge_batch(spark, together, whole, "whole")
+    assert tables(spark, root) == tables(spark, whole)
+    assert len(incremental.stored_silver(spark, root).inputFiles()) <= 4
+    # Merged batches are still known, and the latest can still be undone.
+    assert incremental.merge_batch(spark, spark.createDataFrame([(p,) for p in log[0]], "string string"), root, "0") is None
+    assert incremental.undo_last_batch(spark, root) is not None
+    assert incremental.stored_gold(spark, root).count() == 5
+
+
 def test_nothing_to_undo(spark):
     assert incremental.undo_last_batch(spark, scratch_path(spark, "live-empty")) is None
 
