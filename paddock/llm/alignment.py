@@ -114,12 +114,15 @@ def groups_text(a: Tokenizer, b: Tokenizer, ids_a: np.ndarray, ids_b: np.ndarray
     names_a, names_b = a.names[","][ids_a], b.names[","][ids_b]
     names_a[cuts_a - 1] = a.names["|"][ids_a[cuts_a - 1]]
     names_b[cuts_b - 1] = b.names[";"][ids_b[cuts_b - 1]]
-    # Before a token stand those of the other side from all groups before, and for
-    # side b also those of its own group.
-    group_a, group_b = (np.repeat(np.arange(len(cuts)), np.diff(cuts, prepend=0)) for cuts in (cuts_a, cuts_b))
+    # Tokens of side a follow each other, but for those of side b at the end of each group.
+    steps = np.ones(len(ids_a), np.int64)
+    steps[0] = 0
+    steps[cuts_a[:-1]] += np.diff(cuts_b[:-1], prepend=0)
+    places = steps.cumsum()
     parts = np.empty(len(ids_a) + len(ids_b), object)
-    parts[np.arange(len(ids_a)) + np.concatenate([[0], cuts_b])[group_a]] = names_a
-    parts[np.arange(len(ids_b)) + cuts_a[group_b]] = names_b
+    others = np.ones(len(parts), bool)
+    others[places] = False
+    parts[places], parts[others] = names_a, names_b
     return "".join(parts.tolist())[:-1]
 
 

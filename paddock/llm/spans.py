@@ -78,7 +78,7 @@ def remove_repeated_spans(
     A passage in a third of all documents is one entry when they are counted, and
     which of its places is the first is told by a join on documents, not on the passage.
     """
-    docs = df.select(F.col(key), F.coalesce(text, F.lit("")).alias("text")).withColumn("_row", F.xxhash64(key, "text"))
+    docs = df.select(F.col(key), F.coalesce(text, F.lit("")).alias("text")).withColumn("_row", F.hash(key, "text"))
     make = lambda: lambda value: windows_of(value, run, least_words, long_words)
     fields = "at array<int>, length array<int>, window array<bigint>"
     windows = add_from_text(docs, "text", fields, make, keep=[key, "_row"]).select(
@@ -88,8 +88,9 @@ def remove_repeated_spans(
     repeated = stored(windows.groupBy("window").count().where("count > 1").select("window"))
     shared = stored(windows.join(repeated, "window", "left_semi").select("_key", "_row", "at", "length", "window"))
     first = shared.groupBy("window").agg(F.min(F.struct("_key", "_row", "at")).alias("place"))
-    places = first.select("window", F.col("place._row").alias("_row"), F.col("place.at").alias("at"))
-    later = shared.join(places, ["_row", "at", "window"], "left_anti")
+    places = first.select(F.col("window").alias("same"), "place")
+    is_first = (F.col("window") == F.col("same")) & F.struct("_key", "_row", "at").eqNullSafe(F.col("place"))
+    later = shared.join(places, is_first, "left_anti")
     covered = later.groupBy("_key", "_row").agg(F.collect_set(F.struct("at", "length")).alias("windows"))
 
     @F.udf("text string, sentences int, removed int", useArrow=True)
