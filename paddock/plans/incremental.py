@@ -194,12 +194,14 @@ def add_batch(
     tel_schema, lap_schema = new_tel.schema, new_laps.schema
     old_tel = _stored(spark, paths["telemetry"], tel_schema, pair_with).where(earlier)
     old_laps = _stored(spark, paths["laps"], lap_schema, pair_with).where(earlier)
+    # Joined by "merge": few columns of a well packed store look small enough to be
+    # broadcast, but they grow with the history.
     if dedup:
         new_tel = new_tel.dropDuplicates([PACKET_HASH]).join(
-            old_tel.select(PACKET_HASH), PACKET_HASH, "left_anti"
+            old_tel.select(PACKET_HASH).hint("merge"), PACKET_HASH, "left_anti"
         )
         new_laps = new_laps.dropDuplicates([PACKET_HASH]).join(
-            old_laps.select(PACKET_HASH), PACKET_HASH, "left_anti"
+            old_laps.select(PACKET_HASH).hint("merge"), PACKET_HASH, "left_anti"
         )
     tel_cols = [c for c in new_tel.columns if c not in (PACKET_HASH, SESSION_BUCKET)]
     lap_cols = FRAME_KEYS + list(SILVER_LAP_FIELDS)
@@ -211,8 +213,8 @@ def add_batch(
     stored_tel = _stored(spark, paths["telemetry"], tel_schema, [batch]).where(F.col(SESSION_BUCKET).isin(touched))
     stored_laps = _stored(spark, paths["laps"], lap_schema, [batch]).where(F.col(SESSION_BUCKET).isin(touched))
     all_laps = old_laps.select(*lap_cols).unionByName(stored_laps.select(*lap_cols))
-    added = align_frames(stored_tel.select(*tel_cols), all_laps).unionByName(
-        align_frames(old_tel.select(*tel_cols), stored_laps.select(*lap_cols))
+    added = align_frames(stored_tel.select(*tel_cols), all_laps.hint("merge")).unionByName(
+        align_frames(old_tel.select(*tel_cols), stored_laps.select(*lap_cols).hint("merge"))
     )
     _write_batch(added.select("*", *stamp), paths["silver"], by_session=False)
 

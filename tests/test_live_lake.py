@@ -102,6 +102,21 @@ def test_many_batches_stay_few_files(spark, monkeypatch):
     assert incremental.stored_gold(spark, root).count() == 5
 
 
+def test_merging_broadcasts_no_stored_packets(spark, monkeypatch, capsys):
+    root, write = scratch_path(spark, "live-joins"), incremental._write_batch
+
+    def explained(df, path, *args, **kwargs):
+        df.explain()
+        write(df, path, *args, **kwargs)
+
+    merge(spark, root, "a")
+    monkeypatch.setattr(incremental, "_write_batch", explained)
+    capsys.readouterr()
+    merge(spark, root, "b")
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 4 and "Broadcast" not in plans
+
+
 def test_nothing_to_undo(spark):
     assert incremental.undo_last_batch(spark, scratch_path(spark, "live-empty")) is None
 
