@@ -190,6 +190,11 @@ def test_repeated_strings_by_brute_force(docs, nothing):
     assert substrings.remove_repeated_strings(nothing).count() == 0
 
 
+def test_repeated_strings_shuffle_single_starts_once(docs):
+    plan = substrings.remove_repeated_strings(docs)._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"MapInArrow single_starts", plan)) == 1, plan
+
+
 def test_repeated_sentence_runs_stay_once(docs, nothing):
     rows = {r["doc_id"]: r for r in spans.remove_repeated_spans(docs).collect()}
     assert rows[7]["text"] == BASE and rows[7]["n_removed"] == 0
