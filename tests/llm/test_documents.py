@@ -330,6 +330,24 @@ def test_language_model_learns_from_every_place():
         assert sorted(np.concatenate(places)) == list(range(count))
 
 
+def test_language_model_steps_along_the_plain_gradient():
+    around, targets = DRAW.integers(0, language_model.CLASSES + 1, (9, 6)), DRAW.integers(0, language_model.CLASSES, 9)
+    around[1] = around[0]
+    network = language_model.Network()
+    inputs, outputs = (np.array(w, float) for w in (network.inputs, network.outputs))
+    slopes = np.zeros_like(inputs), np.zeros_like(outputs)
+    for near, target in zip(around, targets):
+        hidden = np.tanh(inputs[range(6), near].sum(axis=0))
+        off = np.exp(np.append(hidden, 1) @ outputs)
+        off /= off.sum()
+        off[target] -= 1
+        slopes[0][range(6), near] += outputs[:-1] @ off * (1 - hidden**2) / 9
+        slopes[1][:] += np.outer(np.append(hidden, 1), off) / 9
+    network.learn(around, targets)
+    expected = np.concatenate([s.ravel() for s in slopes]) ** 2 + 1e-6
+    assert np.allclose(network.squares, expected, rtol=1e-3)
+
+
 def test_classifier_without_rows():
     assert fit(Rows.of([]), np.zeros(0)).score("any text") == 0.5
     assert len(features(None)) == 0
