@@ -195,6 +195,39 @@ def test_repeated_strings_shuffle_single_starts_once(docs):
     assert len(re.findall(r"MapInArrow single_starts", plan)) == 1, plan
 
 
+def test_repeated_strings_deal_a_common_phrase_to_several_tasks(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, name, store=substrings.materialize):
+        df.collect()
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return store(df, name)
+
+    # One made-up line makes up nearly all of the text.
+    rows = [(i, prose(300) + " the same line again" * 2000) for i in range(16)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8)
+    skew = "spark.sql.adaptive.skewJoin.skewedPartition"
+    settings = {
+        f"{skew}ThresholdInBytes": "2k",
+        f"{skew}Factor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    monkeypatch.setattr(substrings, "materialize", recorded)
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = substrings.remove_repeated_strings(docs)
+        assert all(r["n_removed"] >= 38_000 for r in found.collect())
+        plans.append(("result", found._jdf.queryExecution().executedPlan().toString()))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    split = {name for name, plan in plans if "SortMergeJoin(skew=true)" in plan}
+    assert {"shared-phrases", "result"} <= split
+
+
 def test_repeated_sentence_runs_stay_once(docs, nothing):
     rows = {r["doc_id"]: r for r in spans.remove_repeated_spans(docs).collect()}
     assert rows[7]["text"] == BASE and rows[7]["n_removed"] == 0
